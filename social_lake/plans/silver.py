@@ -54,3 +54,56 @@ def silver_profiles(files: DataFrame) -> DataFrame:
 def bronze_error_ledger(files: DataFrame) -> DataFrame:
     """Unparsable files and files whose records break an extractor."""
     return conform(error_ledger(parse_documents(files)), ERRORS)
+
+
+def reaction_pivot(files: DataFrame) -> DataFrame:
+    """Seven reaction counts of every Facebook post record, from its reaction list."""
+    from pyspark.sql import functions as F
+
+    from social_lake.operators.dispatch import platform_of, selects_entity
+    from social_lake.operators.normalize import REACTION_TYPES, reaction_count
+    from social_lake.functions.coerce import to_count
+    from social_lake.functions.json import field
+    from social_lake.sources.bronze import explode_records
+
+    fb = files.where(selects_entity("posts", F.col("source_file"))).where(
+        platform_of("posts", F.col("source_file")) == "facebook"
+    )
+    recs = explode_records(parse_documents(fb), "source_file")
+    reactions = field(F.col("record"), "num_likes_type")
+    return recs.select(
+        "source_file",
+        "record_pos",
+        *[to_count(reaction_count(reactions, t)).alias(f"impressions_{t}") for t in REACTION_TYPES],
+    )
+
+
+def flatten_replies(files: DataFrame) -> DataFrame:
+    """One row per reply object nested in a TikTok or Reddit comment, linked to its parent comment."""
+    from pyspark.sql import functions as F
+
+    from social_lake.functions.json import as_array, field, first_truthy, is_object, text
+    from social_lake.functions.text import clean_thread_id
+    from social_lake.operators.dispatch import platform_of, selects_entity
+    from social_lake.sources.bronze import explode_records
+
+    platform = platform_of("comments", F.col("source_file"))
+    cf = files.where(selects_entity("comments", F.col("source_file"))).withColumn("platform", platform)
+    cf = cf.where(F.col("platform").isin("tiktok", "reddit"))
+    recs = explode_records(parse_documents(cf), "source_file", "platform")
+    replies = recs.select(
+        "source_file", "record_pos", "platform", "record",
+        F.posexplode(as_array(field(F.col("record"), "replies"))).alias("reply_pos", "reply"),
+    ).where(is_object(F.col("reply")))
+    parent = text(field(F.col("record"), "comment_id"))
+    reply = F.col("reply")
+    return replies.select(
+        "source_file",
+        "record_pos",
+        F.col("reply_pos").cast("bigint").alias("reply_pos"),
+        "platform",
+        F.when(
+            F.col("platform") == "tiktok", text(first_truthy(field(reply, "comment_id"), field(reply, "reply_id")))
+        ).otherwise(text(field(reply, "reply_id"))).alias("reply_id"),
+        F.when(F.col("platform") == "reddit", clean_thread_id(parent)).otherwise(parent).alias("parent_comment_id"),
+    )

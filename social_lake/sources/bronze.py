@@ -68,7 +68,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
 def root_kind(body: Column) -> Column:
     """JSON type of a parsed body's root, read from its first significant character."""
-    c = F.substring(F.ltrim(body, " \t\r\n"), 1, 1)
+    c = F.substring(F.ltrim(body, F.lit(" \t\r\n")), 1, 1)
     return (
         F.when(c == "[", "array")
         .when(c == "{", "object")
