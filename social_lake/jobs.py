@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from social_lake.operators import responses as R
 from social_lake.operators import routing
 from social_lake.operators.dispatch import bronze_dispatch as _dispatch
+from social_lake.operators.extract import entity_rows
+from social_lake.plans import analytics as A
+from social_lake.plans import graphs as G
 from social_lake.plans import silver
 from social_lake.session import configure, table_path
 from social_lake.sources import bronze
@@ -132,3 +135,84 @@ def collection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_batch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.run_batch_latency(_responses(spark, tables_dir), _table(spark, tables_dir, "url_submissions"))
 
+
+
+# ---- reports over silver tables -----------------------------------------------
+
+
+def _silver(spark: SparkSession, tables_dir: str, *entities: str) -> list[DataFrame]:
+    docs = bronze.parse_documents(_files(spark, tables_dir))
+    return [silver.silver_table(docs, e) for e in entities]
+
+
+def author_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.author_daily_activity(*_silver(spark, tables_dir, "posts", "videos"))
+
+
+def platform_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.platform_daily_volume(*_silver(spark, tables_dir, "posts", "comments", "videos", "profiles"))
+
+
+def top_posts_per_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.top_posts_per_platform(*_silver(spark, tables_dir, "posts"))
+
+
+def post_comment_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.post_comment_threads(*_silver(spark, tables_dir, "comments", "posts", "videos"))
+
+
+def rescrape_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = bronze.parse_documents(_files(spark, tables_dir))
+    return A.rescrape_history(entity_rows(docs, "profiles"), entity_rows(docs, "posts"))
+
+
+def profile_growth_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.profile_growth_ranking(rescrape_history(spark, tables_dir))
+
+
+def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.hashtag_counts(*_silver(spark, tables_dir, "posts", "videos"))
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.trending_hashtags(*_silver(spark, tables_dir, "posts", "videos"))
+
+
+def cross_platform_handles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.cross_platform_handles(*_silver(spark, tables_dir, "profiles"))
+
+
+def video_engagement_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.video_engagement_rates(*_silver(spark, tables_dir, "videos"))
+
+
+def sponsored_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.sponsored_share(*_silver(spark, tables_dir, "posts", "videos"))
+
+
+def weekly_active_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.weekly_active_authors(*_silver(spark, tables_dir, "posts", "videos", "comments"))
+
+
+def approx_daily_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_daily_authors(*_silver(spark, tables_dir, "posts", "videos", "comments"))
+
+
+def view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.view_quantiles(*_silver(spark, tables_dir, "videos"))
+
+
+def duplicate_comment_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.duplicate_comment_texts(*_silver(spark, tables_dir, "comments"))
+
+
+def comment_reply_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.comment_reply_depth(*_silver(spark, tables_dir, "comments"))
+
+
+def author_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.author_communities(*_silver(spark, tables_dir, "posts", "videos", "comments"))
+
+
+def author_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.author_influence_rank(*_silver(spark, tables_dir, "posts", "videos", "comments"))
