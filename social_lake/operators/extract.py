@@ -7,6 +7,7 @@ before it is exploded, so truncating "the rest of the file" needs no shuffle.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,17 @@ def _point(pos: Column, sub: int | Column, reason: str) -> Column:
     )
 
 
+_FAILURE_CACHE: dict = {}
+
+
+def failure_point_of(entity: str) -> Column:
+    """:func:`failure_point` over the ``platform`` and ``doc`` columns, built once per Spark context."""
+    key = (id(SparkContext._active_spark_context), entity)
+    if key not in _FAILURE_CACHE:
+        _FAILURE_CACHE[key] = failure_point(entity, F.col("platform"), F.col("doc"))
+    return _FAILURE_CACHE[key]
+
+
 def failure_point(entity: str, platform: Column, doc: Column) -> Column:
     """First place where the extractor of ``entity`` breaks on this document, or NULL.
 
@@ -75,7 +87,7 @@ def entity_files(docs: DataFrame, entity: str) -> DataFrame:
     return (
         docs.where(selects_entity(entity, F.col("source_file")) & F.col("parsed"))
         .withColumn("platform", platform)
-        .withColumn("fail", failure_point(entity, F.col("platform"), F.col("doc")))
+        .withColumn("fail", failure_point_of(entity))
     )
 
 
@@ -137,8 +149,10 @@ def error_ledger(docs: DataFrame) -> DataFrame:
     parts = [parse]
     for entity in ENTITIES:
         if entity == "posts":
-            files = docs.where(F.col("parsed")).withColumn(
-                "fail", failure_point(entity, platform_of(entity, F.col("source_file")), F.col("doc"))
+            files = (
+                docs.where(F.col("parsed"))
+                .withColumn("platform", platform_of(entity, F.col("source_file")))
+                .withColumn("fail", failure_point_of(entity))
             )
         else:
             files = entity_files(docs, entity)

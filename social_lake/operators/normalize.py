@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -609,7 +610,7 @@ def _merge(cases: list[tuple[Column, Column]]) -> Column | None:
     return expr
 
 
-def entity_projection(entity: str, df, schema, carry: list[str], y: str | None = None):
+def _projection_columns(entity: str, schema, y: str | None):
     """Project the rows of all platforms of an entity in one pass.
 
     ``df`` holds ``platform``, the record VARIANT ``record`` and, for comments,
@@ -617,7 +618,7 @@ def entity_projection(entity: str, df, schema, carry: list[str], y: str | None =
     column is a CASE on the platform (and on whether the row is a reply), so
     one scan serves every shape. The CASE picks the raw VARIANT value first
     and the typed conversion is applied once per column afterwards, which
-    keeps the generated code small. ``carry`` columns pass through.
+    keeps the generated code small.
     """
     platform, r = F.col("platform"), F.col("record")
     shapes: list[tuple[Column, dict]] = []
@@ -648,5 +649,21 @@ def entity_projection(entity: str, df, schema, carry: list[str], y: str | None =
                 F.when(F.col(f"_is_r_{name}"), F.col(f"_r_{name}")).otherwise(expr)
             )
         final.append((F.lit(None).cast(typ) if expr is None else expr.cast(typ)).alias(name))
+    return stage_cols, final
+
+
+_COLUMN_CACHE: dict = {}
+
+
+def entity_projection(entity: str, df, schema, carry: list[str], y: str | None = None):
+    """Typed rows of ``entity`` from ``df`` (see :func:`_projection_columns`); ``carry`` columns pass through.
+
+    The column expressions only name columns, so they are built once per
+    Spark context and reused by every job of the process.
+    """
+    key = (id(SparkContext._active_spark_context), entity, tuple(schema), y)
+    if key not in _COLUMN_CACHE:
+        _COLUMN_CACHE[key] = _projection_columns(entity, schema, y)
+    stage_cols, final = _COLUMN_CACHE[key]
     stage = df.select("platform", *carry, *stage_cols)
     return stage.select("platform", *final, *carry)
