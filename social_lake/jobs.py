@@ -9,6 +9,8 @@ their output in a fresh run folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from social_lake.operators import responses as R
@@ -17,10 +19,12 @@ from social_lake.operators.dispatch import bronze_dispatch as _dispatch
 from social_lake.operators.extract import entity_rows
 from social_lake.plans import analytics as A
 from social_lake.plans import graphs as G
-from social_lake.plans import silver
-from social_lake.session import configure, table_path
+from social_lake.plans import refresh, silver
+from social_lake.session import configure, run_folder, table_path
 from social_lake.sources import bronze
+from social_lake.sources.sinks import write_landed_files
 from social_lake.sources.tables import read_table, spread
+from social_lake.streaming import queue as Q
 
 # Name written in the ``source`` field of planned jobs.
 JOB_SOURCE = "collector"
@@ -216,3 +220,72 @@ def author_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def author_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.author_influence_rank(*_silver(spark, tables_dir, "posts", "videos", "comments"))
+
+
+# ---- sinks, refresh and streams -------------------------------------------------
+
+
+def _run_ts() -> str:
+    return datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
+
+
+def bronze_to_silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.full_refresh(_files(spark, tables_dir), run_folder(spark, "refresh"), _run_ts())
+
+
+def silver_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.csv_export(_files(spark, tables_dir), run_folder(spark, "csv"), _run_ts())
+
+
+def collect_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_folder(spark, "landing")
+    responses = _responses(spark, tables_dir)
+    lines, errors, landed = R.bronze_landing(responses, R.parse_responses(responses), _run_ts())
+    write_landed_files(lines, f"{out}/files")
+    errors.write.mode("overwrite").parquet(f"{out}/error_records")
+    return landed
+
+
+def publish_job_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    jobs = schedule_jobs_inferred(spark, tables_dir).drop("submission_id").unionByName(
+        schedule_jobs_override(spark, tables_dir).drop("submission_id", "key_pos")
+    )
+    return routing.publish_jobs(jobs, run_folder(spark, "queue"), batch_id=0)
+
+
+def _queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return Q.read_stream(spark, tables_dir, Q.MESSAGE_SCHEMA, "queue_messages.parquet")
+
+
+def _consume_queue(spark: SparkSession, tables_dir: str) -> str:
+    out = run_folder(spark, "queue-consumer")
+    q = Q.queue_consumer(_queue(spark, tables_dir), f"{out}/store", f"{out}/dead_letters", f"{out}/checkpoint")
+    q.awaitTermination()
+    return out
+
+
+def processed_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.read_store(spark, f"{_consume_queue(spark, tables_dir)}/store")
+
+
+def dead_letter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.read_dead_letters(spark, f"{_consume_queue(spark, tables_dir)}/dead_letters")
+
+
+def envelope_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    out = run_folder(spark, "envelopes")
+    events = Q.read_stream(spark, tables_dir, Q.ENVELOPE_SCHEMA, "queue_envelopes.parquet")
+    Q.envelope_consumer(events, f"{out}/store", f"{out}/dead_letters", f"{out}/checkpoint").awaitTermination()
+    return Q.read_envelope_store(spark, f"{out}/store")
+
+
+def queue_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_folder(spark, "hourly-load")
+    Q.hourly_load_consumer(_queue(spark, tables_dir), f"{out}/partials", f"{out}/checkpoint").awaitTermination()
+    return Q.read_hourly_load(spark, f"{out}/partials")
+
+
+def redelivery_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.redelivery_by_dataset(_table(spark, tables_dir, "queue_messages"))

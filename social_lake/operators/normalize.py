@@ -14,6 +14,7 @@ are dropped for that entity and reported in the error ledger.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark import SparkContext
@@ -74,11 +75,26 @@ def typed_columns(mapping: dict, schema: list[tuple[str, str]]) -> dict[str, Col
 # ---- derived values -------------------------------------------------------
 
 
-def _getter(record: Column):
-    def get(key: str) -> Column:
-        return field(record, key)
+class Fields:
+    """Field access on one record. Unstaged, it reads the VARIANT directly; staged, every
+    distinct path becomes one column of an earlier projection, so later expressions
+    refer to a plain column instead of repeating the extraction."""
 
-    return get
+    def __init__(self, source: Column, staged: dict | None = None, prefix: str = ""):
+        self.source, self.staged, self.prefix = source, staged, prefix
+
+    def __call__(self, *path: str) -> Column:
+        expr = nested(self.source, *path[:-1]) if len(path) > 1 else self.source
+        expr = field(expr, path[-1])
+        if self.staged is None:
+            return expr
+        name = "_f_" + self.prefix + "_" + "__".join(re.sub(r"[^0-9A-Za-z]", "_", k) for k in path)
+        self.staged.setdefault(name, expr.alias(name))
+        return F.col(name)
+
+
+def _getter(record) -> Fields:
+    return record if isinstance(record, Fields) else Fields(record)
 
 
 def handle(v: Column) -> Ready:
@@ -275,13 +291,13 @@ def tiktok_comment(r: Column) -> dict:
 
 
 def tiktok_reply(y: Column, r: Column) -> dict:
-    g = _getter(y)
+    g, gr = _getter(y), _getter(r)
     author_url = first_truthy(g("commenter_url"), g("user_url"))
     return {
         "comment_id": first_truthy(g("comment_id"), g("reply_id")),
         "comment_url": g("comment_url"),
-        "post_id": field(r, "post_id"),
-        "post_url": first_truthy(field(r, "post_url"), field(r, "url")),
+        "post_id": gr("post_id"),
+        "post_url": first_truthy(gr("post_url"), gr("url")),
         "author_id": first_truthy(g("commenter_id"), g("user_id")),
         "author_name": first_truthy(g("commenter_user_name"), g("user_name"), g("user_replying")),
         "author_handle": handle(author_url),
@@ -290,16 +306,17 @@ def tiktok_reply(y: Column, r: Column) -> dict:
         "date_posted": first_truthy(g("date_created"), g("date_of_reply")),
         "engagement_likes": first_non_null(g("num_likes"), g("num_upvotes")),
         "replies_total": g("num_replies"),
-        "parent_comment_id": field(r, "comment_id"),
-        "root_comment_id": field(r, "comment_id"),
+        "parent_comment_id": gr("comment_id"),
+        "root_comment_id": gr("comment_id"),
         "is_reply": Ready(F.lit(True)),
     }
 
 
-def _reddit_thread(r: Column) -> tuple[Column, Column, Column]:
-    root = clean(field(r, "root_comment_id"))
-    post_id = F.when(truthy(field(r, "post_id")), text(field(r, "post_id"))).otherwise(root)
-    post_url = first_truthy(field(r, "post_url"), field(nested(r, "input"), "url"))
+def _reddit_thread(r) -> tuple[Column, Column, Column]:
+    g = _getter(r)
+    root = clean(g("root_comment_id"))
+    post_id = F.when(truthy(g("post_id")), text(g("post_id"))).otherwise(root)
+    post_url = first_truthy(g("post_url"), g("input", "url"))
     return root, post_id, post_url
 
 
@@ -328,7 +345,7 @@ def reddit_comment(r: Column) -> dict:
 def reddit_reply(y: Column, r: Column) -> dict:
     g = _getter(y)
     root, post_id, post_url = _reddit_thread(r)
-    comment_id = text(field(r, "comment_id"))
+    comment_id = text(_getter(r)("comment_id"))
     return {
         "comment_id": g("reply_id"),
         "post_id": Ready(post_id),
@@ -409,7 +426,6 @@ def reply_breaks(platform: Column, y: Column) -> Column:
 
 def tiktok_video(r: Column) -> dict:
     g = _getter(r)
-    music = nested(r, "music")
     account = g("account_id")
     return {
         "video_id": first_truthy(g("post_id"), g("shortcode")),
@@ -427,8 +443,8 @@ def tiktok_video(r: Column) -> dict:
         "comments_total": g("comment_count"),
         "shares_total": first_non_null(g("share_count"), g("num_share_count")),
         "saves_total": g("collect_count"),
-        "audio_title": first_truthy(field(music, "title"), g("original_sound")),
-        "audio_artist": field(music, "authorname"),
+        "audio_title": first_truthy(g("music", "title"), g("original_sound")),
+        "audio_artist": g("music", "authorname"),
         "post_type": g("post_type"),
         "is_verified": g("is_verified"),
         "is_sponsored": Ready(truthy(g("commerce_info"))),
@@ -459,7 +475,6 @@ def instagram_video(r: Column) -> dict:
 
 def youtube_video(r: Column) -> dict:
     g = _getter(r)
-    music = nested(r, "music")
     return {
         "video_id": first_truthy(g("video_id"), g("shortcode")),
         "post_url": g("url"),
@@ -475,8 +490,8 @@ def youtube_video(r: Column) -> dict:
         "views_total": g("views"),
         "likes_total": g("likes"),
         "comments_total": g("num_comments"),
-        "audio_title": field(music, "song"),
-        "audio_artist": field(music, "artist"),
+        "audio_title": g("music", "song"),
+        "audio_artist": g("music", "artist"),
         "post_type": g("post_type"),
         "is_verified": g("verified"),
         "is_sponsored": g("is_sponsored"),
@@ -573,7 +588,7 @@ def youtube_profile(r: Column) -> dict:
         "subscribers_total": g("subscribers"),
         "videos_total": first_non_null(g("videos_count"), g("total_videos")),
         "views_total": first_non_null(g("views"), g("total_views")),
-        "location": field(nested(r, "Details"), "location"),
+        "location": g("Details", "location"),
         "website_url": first_element(g("Links"), keep_other_text=False),
         "created_date": g("created_date"),
         "is_verified": g("is_verified"),
@@ -620,12 +635,15 @@ def _projection_columns(entity: str, schema, y: str | None):
     and the typed conversion is applied once per column afterwards, which
     keeps the generated code small.
     """
-    platform, r = F.col("platform"), F.col("record")
+    platform = F.col("platform")
+    staged: dict = {}
+    r = Fields(F.col("record"), staged, "r")
+    item = Fields(F.col(y), staged, "y") if y is not None else None
     shapes: list[tuple[Column, dict]] = []
     for p, fn in MAPPINGS[entity].items():
         if y is not None and p in REPLIES:
             is_reply = F.col("reply_pos") >= 0
-            shapes.append(((platform == p) & is_reply, REPLIES[p](F.col(y), r)))
+            shapes.append(((platform == p) & is_reply, REPLIES[p](item, r)))
             shapes.append(((platform == p) & ~is_reply, fn(r)))
         else:
             shapes.append((platform == p, fn(r)))
@@ -649,7 +667,7 @@ def _projection_columns(entity: str, schema, y: str | None):
                 F.when(F.col(f"_is_r_{name}"), F.col(f"_r_{name}")).otherwise(expr)
             )
         final.append((F.lit(None).cast(typ) if expr is None else expr.cast(typ)).alias(name))
-    return stage_cols, final
+    return list(staged.values()), stage_cols, final
 
 
 _COLUMN_CACHE: dict = {}
@@ -664,6 +682,8 @@ def entity_projection(entity: str, df, schema, carry: list[str], y: str | None =
     key = (id(SparkContext._active_spark_context), entity, tuple(schema), y)
     if key not in _COLUMN_CACHE:
         _COLUMN_CACHE[key] = _projection_columns(entity, schema, y)
-    stage_cols, final = _COLUMN_CACHE[key]
-    stage = df.select("platform", *carry, *stage_cols)
-    return stage.select("platform", *final, *carry)
+    fields, stage_cols, final = _COLUMN_CACHE[key]
+    keep = carry + (["reply_pos"] if y is not None and "reply_pos" not in carry else [])
+    extracted = df.select("platform", *keep, *fields)
+    merged = extracted.select("platform", *carry, *stage_cols)
+    return merged.select("platform", *final, *carry)

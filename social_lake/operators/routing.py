@@ -303,3 +303,34 @@ def catalog_route_check(catalog: DataFrame) -> DataFrame:
         F.col("is_configured").isNotNull().alias("in_catalog"),
         F.coalesce(F.col("is_configured"), F.lit(False)).alias("configured"),
     )
+
+
+def job_messages(jobs: DataFrame) -> DataFrame:
+    """Queue message bodies ``{id, source, data: {dataset, dataset_id, urls}}`` of planned jobs without error."""
+    ok = jobs.where(F.col("error").isNull())
+    body = F.to_json(
+        F.struct(
+            F.col("id"), F.col("source"),
+            F.struct(F.col("dataset"), F.col("dataset_id"), F.col("urls")).alias("data"),
+        )
+    )
+    return ok.select(F.col("id").alias("payload_id"), "dataset", F.size("urls").cast("bigint").alias("url_count"),
+                     body.alias("body"))
+
+
+def publish_jobs(jobs: DataFrame, queue_dir: str, batch_id: int) -> DataFrame:
+    """Append one message per planned job to the queue folder and return receipts.
+
+    The batch is written as partition ``batch_id=<n>`` with overwrite, and a
+    message id is a hash of the batch, the body and its occurrence number, so
+    publishing the same batch again yields the same messages, not copies.
+    """
+    msgs = job_messages(jobs)
+    occurrence = F.row_number().over(Window.partitionBy("body").orderBy("payload_id"))
+    msgs = msgs.withColumn("occurrence", occurrence).withColumn(
+        "message_id",
+        F.sha2(F.concat_ws("|", F.lit(str(batch_id)), F.col("body"), F.col("occurrence").cast("string")), 256),
+    )
+    path = f"{queue_dir.rstrip('/')}/batch_id={batch_id}"
+    msgs.select("message_id", "payload_id", "dataset", "url_count", "body").write.mode("overwrite").parquet(path)
+    return msgs.sparkSession.read.parquet(path).select("payload_id", "message_id", "dataset", "url_count")
