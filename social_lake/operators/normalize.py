@@ -14,6 +14,7 @@ are dropped for that entity and reported in the error ledger.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 
@@ -88,7 +89,11 @@ class Fields:
         expr = field(expr, path[-1])
         if self.staged is None:
             return expr
-        name = "_f_" + self.prefix + "_" + "__".join(re.sub(r"[^0-9A-Za-z]", "_", k) for k in path)
+        # Column names resolve case-insensitively, so keys differing only in case
+        # (``Description`` and ``description``) get distinct names via a digest.
+        readable = "__".join(re.sub(r"[^0-9A-Za-z]", "_", k) for k in path).lower()
+        digest = hashlib.sha1("\x00".join(path).encode()).hexdigest()[:8]
+        name = f"_f_{self.prefix}_{readable}_{digest}"
         self.staged.setdefault(name, expr.alias(name))
         return F.col(name)
 
