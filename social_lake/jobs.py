@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from social_lake.operators import responses as R
 from social_lake.operators import routing
@@ -237,6 +238,31 @@ def silver_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.csv_export(_files(spark, tables_dir), run_folder(spark, "csv"), _run_ts())
 
 
+# Files whose name carries a collection date before this one form the earlier,
+# already merged set of the incremental merge; all other files arrive later.
+MERGE_CUT_DATE = "20260415"
+
+
+def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = _files(spark, tables_dir)
+    earlier, later = refresh.split_by_name_date(files, MERGE_CUT_DATE)
+    lake = run_folder(spark, "lake")
+    refresh.merge_files(earlier, lake, batch_id=0)
+    refresh.merge_files(later, lake, batch_id=1)
+    # A replay of the later set lands in the same partition and changes nothing.
+    refresh.merge_files(later, lake, batch_id=1)
+    return refresh.lake_counts(spark, lake)
+
+
+def silver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    out = run_folder(spark, "silver-stream")
+    landed = Q.read_stream(spark, tables_dir, "file_name STRING, body STRING", "bronze_files.parquet")
+    landed = landed.select(F.col("file_name").alias("source_file"), "body")
+    refresh.silver_stream(landed, f"{out}/lake", f"{out}/checkpoint").awaitTermination()
+    return refresh.lake_counts(spark, f"{out}/lake", with_errors=True)
+
+
 def collect_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "landing")
     responses = _responses(spark, tables_dir)

@@ -65,6 +65,14 @@ def csv_export(files: DataFrame, out_dir: str, run_ts: str) -> DataFrame:
     return _counts(spark, counts, "rows_written")
 
 
+def split_by_name_date(files: DataFrame, cut: str) -> tuple[DataFrame, DataFrame]:
+    """Split landed files into those whose name carries a ``yyyyMMdd`` date before ``cut``
+    and all others (later dates and names without a date)."""
+    day = F.regexp_extract(F.col("source_file"), r"(20\d{6})", 1)
+    early = (day != "") & (day < F.lit(cut))
+    return files.where(early), files.where(~early)
+
+
 def merge_files(files: DataFrame, lake_dir: str, batch_id: int) -> None:
     """Upsert a set of landed files into the silver lake as partition ``batch_id``.
 
