@@ -80,23 +80,19 @@ def text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+# Compact JSON texts of the falsy values: null, false, zero (every numeric zero
+# renders as one of these), the empty string, the empty list and the empty object.
+FALSY_JSON = ["null", "false", "0", "0.0", "-0.0", '""', "[]", "{}"]
+
+
 def truthy(v: Column) -> Column:
     """Python truthiness of a JSON value, never NULL.
 
     False for null, false, 0, 0.0, "", [] and {}; true for everything else,
-    including the text "false" and objects whose values are all null.
+    including the text "false" and objects whose values are all null. The
+    value is referenced once, which keeps fallback chains small.
     """
-    t = F.schema_of_variant(v)
-    return F.coalesce(
-        F.when(v.isNull(), F.lit(False))
-        .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-        .when(t == "STRING", F.length(F.try_variant_get(v, "$", "string")) > 0)
-        .when(_is_numeric_type(t), F.try_variant_get(v, "$", "double") != 0)
-        .when(t.startswith("OBJECT"), t != "OBJECT<>")
-        .when(t.startswith("ARRAY"), F.to_json(v) != "[]")
-        .otherwise(F.lit(False)),
-        F.lit(False),
-    )
+    return F.coalesce(~F.to_json(v).isin(FALSY_JSON), F.lit(False))
 
 
 def first_truthy(*values: Column) -> Column:
