@@ -34,9 +34,8 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     characters. Spark's file sources skip names starting with '_' or '.'.
     """
     raw = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", "*.json")
-        .text(path)
+        spark.read.option("pathGlobFilter", "*.json")
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_name").alias("encoded"), F.col("value").alias("body"))
     )
     return raw.select(

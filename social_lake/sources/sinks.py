@@ -67,5 +67,5 @@ def write_landed_files(lines: DataFrame, folder: str) -> None:
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """(source_file, body) of files written by :func:`write_landed_files`; each file folder
     holds a single part, read whole."""
-    parts = spark.read.option("wholetext", "true").text(folder)
+    parts = spark.read.text(folder, wholetext=True)
     return parts.select(F.col("file_name").alias("source_file"), F.col("value").alias("body"))
