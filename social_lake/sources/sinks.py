@@ -37,9 +37,21 @@ def write_silver_csv(df: DataFrame, folder: str, entity: str, run_ts: str) -> st
     return path
 
 
+# Null marker for reading: no written field equals it, so an unquoted empty field
+# reads as NULL while a quoted empty field ("") reads as empty text.
+_READ_NULL_MARKER = "\u0000null\u0000"
+
+
 def read_silver_csv(spark: SparkSession, path: str, schema: list[tuple[str, str]]) -> DataFrame:
-    """Read back a CSV written by :func:`write_silver_csv` with the table's schema."""
-    return spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").schema(struct_type(schema)).csv(path)
+    """Read back a CSV written by :func:`write_silver_csv` with the table's schema,
+    keeping empty text apart from NULL."""
+    return (
+        spark.read.options(**_CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", _READ_NULL_MARKER)
+        .schema(struct_type(schema))
+        .csv(path)
+    )
 
 
 def write_table(df: DataFrame, path: str) -> None:
