@@ -21,6 +21,7 @@ from social_lake.operators.extract import entity_rows
 from social_lake.plans import analytics as A
 from social_lake.plans import graphs as G
 from social_lake.plans import refresh, silver
+from social_lake.plans.similarity import near_duplicate_comments as _near_duplicates
 from social_lake.session import configure, run_folder, table_path
 from social_lake.sources import bronze
 from social_lake.sources.sinks import write_landed_files
@@ -223,6 +224,10 @@ def author_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.author_influence_rank(*_silver(spark, tables_dir, "posts", "videos", "comments"))
 
 
+def near_duplicate_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _near_duplicates(*_silver(spark, tables_dir, "comments"))
+
+
 # ---- sinks, refresh and streams -------------------------------------------------
 
 
