@@ -21,6 +21,7 @@ from social_lake.operators.extract import entity_rows
 from social_lake.plans import analytics as A
 from social_lake.plans import graphs as G
 from social_lake.plans import refresh, silver
+from social_lake.plans.segments import profile_segments as _profile_segments
 from social_lake.plans.similarity import near_duplicate_comments as _near_duplicates
 from social_lake.session import configure, run_folder, table_path
 from social_lake.sources import bronze
@@ -228,6 +229,10 @@ def near_duplicate_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _near_duplicates(*_silver(spark, tables_dir, "comments"))
 
 
+def profile_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _profile_segments(*_silver(spark, tables_dir, "profiles"))
+
+
 # ---- sinks, refresh and streams -------------------------------------------------
 
 
