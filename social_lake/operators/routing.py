@@ -291,6 +291,23 @@ def plan_jobs_override(submissions: DataFrame, catalog: DataFrame, source: str)
     )
 
 
+# Reference SQL (DuckDB dialect, over a view named dataset_catalog) stating what
+# catalog_route_check returns: every fixed route with its catalog presence and
+# whether some catalog row gives it a non-blank dataset id.
+CATALOG_ROUTE_CHECK_SQL = """
+WITH routes(platform, entity, dataset_key) AS (VALUES {routes}),
+cat AS (
+    SELECT dataset_key,
+           bool_or(coalesce(regexp_matches(dataset_id, '\\S'), false)) AS is_configured
+    FROM dataset_catalog GROUP BY dataset_key
+)
+SELECT r.platform, r.entity, r.dataset_key,
+       c.dataset_key IS NOT NULL AS in_catalog,
+       coalesce(c.is_configured, false) AS configured
+FROM routes r LEFT JOIN cat c USING (dataset_key)
+""".format(routes=", ".join(f"('{p}', '{e}', '{k}')" for p, e, k in ROUTES))
+
+
 def catalog_route_check(catalog: DataFrame) -> DataFrame:
     """Each route of the fixed table with whether its dataset is in the catalog and configured."""
     spark = catalog.sparkSession

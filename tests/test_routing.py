@@ -111,3 +111,33 @@ def test_catalog_route_check_flags_unconfigured_routes(spark):
     assert len(got) == len(routing.ROUTES)
     assert got[("reddit", "comment")] == (True, False)
     assert got[("instagram", "post")] == (True, True)
+
+
+def _duckdb_rows(sql, **tables):
+    import duckdb
+
+    con = duckdb.connect()
+    for name, df in tables.items():
+        con.register(name, df)
+    return sorted(tuple(r) for r in con.execute(sql).fetchall())
+
+
+def test_catalog_route_check_matches_reference_sql(spark, sf_small):
+    import os
+
+    from social_lake.operators.routing import CATALOG_ROUTE_CHECK_SQL
+
+    # Made-up catalog: a repeated key, a blank id, a missing id and an unknown key.
+    rows = [
+        ("instagram_post", "ds1", "instagram", "post"),
+        ("instagram_post", None, "instagram", "post"),
+        ("tiktok_video", " \t", "tiktok", "video"),
+        ("youtube_channel", None, "youtube", "profile"),
+        ("unknown_key", "ds9", "x", "y"),
+    ]
+    made_up = spark.createDataFrame(rows, CATALOG)
+    shared = spark.read.parquet(os.path.join(sf_small, "dataset_catalog.parquet"))
+    for catalog in (made_up, shared):
+        got = sorted(tuple(r) for r in routing.catalog_route_check(catalog).collect())
+        want = _duckdb_rows(CATALOG_ROUTE_CHECK_SQL, dataset_catalog=catalog.toPandas())
+        assert got == want
