@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from social_lake.llm.texts import with_text_columns
 
-TOKENS = re.compile(r"[^\W_]+|[.!?\n]")
+TOKENS = re.compile(r"[^\W_]+")
+SENTENCE_END = re.compile(r"[.!?\n]")
 KNOWN_WORDS = 400_000
-STOPS = frozenset(".!?\n")
 #: Word beginnings that count as features beside the whole word.
 STEMS = (4, 5)
 
@@ -43,19 +43,14 @@ class SentenceModel:
         """
         if len(known) > KNOWN_WORDS:
             known.clear()
-        weight, total, seen, sums = self.weights.get, 0.0, set(), []
-        for word in TOKENS.findall(text.lower()):
-            if word in STOPS:
-                if seen:
-                    sums.append(total)
-                    total, seen = 0.0, set()
-            elif word not in seen:
-                seen.add(word)
-                if (own := known.get(word)) is None:
-                    own = known[word] = sum(weight(f, 0.0) for f in features(word))
-                total += own
-        if seen:
-            sums.append(total)
+        weight, sums = self.weights.get, []
+        for sentence in SENTENCE_END.split(text.lower()):
+            words = set(TOKENS.findall(sentence))
+            for word in words:
+                if word not in known:
+                    known[word] = sum(weight(f, 0.0) for f in features(word))
+            if words:
+                sums.append(sum(map(known.__getitem__, words)))
         return 1 / (1 + np.exp(-np.clip(np.array(sums) + self.bias, -30, 30)))
 
 
@@ -69,47 +64,54 @@ def training_sample(labelled: DataFrame, max_rows: int, max_chars: int) -> list[
     return [(r.text, r.label) for r in rows.orderBy(F.xxhash64("text"), "label").limit(max_rows).collect()]
 
 
-def fit(sample: list[tuple[str, int]], min_texts: int = 4, rounds: int = 120, rate: float = 0.1,
-        prior: float = 0.3) -> SentenceModel:
+def fit(sample: list[tuple[str, int]], min_texts: int = 4, least_excess: float = 2.0, rounds: int = 300,
+        rate: float = 0.1, prior: float = 0.3) -> SentenceModel:
     """Maximise the likelihood of document labels under noisy-or, by full-batch Adam steps.
 
-    Words in fewer than ``min_texts`` texts carry no weight; ``prior`` pulls weights towards 0. Without labels of
-    both kinds nothing can be learned, and every sentence scores near 0.
+    Features count if they occur in ``min_texts`` texts and are more frequent
+    in toxic ones than their share by ``least_excess`` standard deviations;
+    ``prior`` pulls weights towards 0. Without labels of both kinds nothing
+    can be learned, and every sentence scores near 0.
     """
-    bags = []
-    for text, _ in sample:
-        bag = [set()]
-        for word in TOKENS.findall(text.lower()):
-            if word in STOPS:
-                bag.append(set())
-            else:
-                bag[-1].add(word)
-        bags.append([s for s in bag if s])
     labels = np.array([y for _, y in sample], float)
     if len(set(labels)) < 2:
         return SentenceModel({}, -5.0)
-    counts = Counter(f for bag in bags for f in {f for w in set().union(*bag) for f in features(w)})
-    index = {f: i for i, f in enumerate(sorted(f for f, n in counts.items() if n >= min_texts))}
-    kept = [(d, [index[f] for w in s for f in features(w) if f in index]) for d, bag in enumerate(bags) for s in bag]
+    bags: list[list[set[str]]] = []
+    texts_with, toxic_with = Counter(), Counter()
+    parts: dict[str, list[str]] = {}
+    for text, label in sample:
+        bag = [set(TOKENS.findall(s)) for s in SENTENCE_END.split(text.lower())]
+        bags.append([s for s in bag if s])
+        words = set().union(*bag)
+        parts.update((w, features(w)) for w in words if w not in parts)
+        present = {f for w in words for f in parts[w]}
+        texts_with.update(present)
+        if label:
+            toxic_with.update(present)
+    share = labels.mean()
+    telling = sorted(f for f, n in texts_with.items()
+                     if n >= min_texts and toxic_with[f] - n * share >= least_excess * (n * share * (1 - share)) ** 0.5)
+    index = {f: i for i, f in enumerate(telling)}
+    ids = {w: [index[f] for f in own if f in index] for w, own in parts.items()}
+    kept = [(d, [i for w in s for i in ids[w]]) for d, bag in enumerate(bags) for s in bag]
     doc_of = np.array([d for d, _ in kept], int)
     words = np.array([i for _, s in kept for i in s], int)
     sentence_of = np.repeat(np.arange(len(kept)), [len(s) for _, s in kept])
     weights = np.zeros(len(index) + 1)
     weights[-1] = -4.0
     first, second = np.zeros_like(weights), np.zeros_like(weights)
-    balance = np.where(labels > 0, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) / len(labels)
+    balance = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share)) / len(labels)
     for step in range(1, rounds + 1):
         z = np.clip(np.bincount(sentence_of, weights[words], len(kept)) + weights[-1], -30, 30)
         s = np.minimum(1 / (1 + np.exp(-z)), 1 - 1e-9)
-        clean = np.bincount(doc_of, np.log1p(-s), len(labels))
-        p = np.clip(-np.expm1(clean), 1e-9, 1)
+        p = np.clip(-np.expm1(np.bincount(doc_of, np.log1p(-s), len(labels))), 1e-9, 1)
         blame = (balance * (p - labels) / p)[doc_of] * s
         slope = np.append(np.bincount(words, blame[sentence_of], len(index)), blame.sum())
         slope[:-1] += prior / len(labels) * weights[:-1]
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2
         weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return SentenceModel({w: float(weights[i]) for w, i in index.items() if abs(weights[i]) > 1e-3}, float(weights[-1]))
+    return SentenceModel({f: float(weights[i]) for f, i in index.items() if abs(weights[i]) > 1e-3}, float(weights[-1]))
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000, max_chars: int = 50_000) -> SentenceModel:
