@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from social_lake.llm import bpe, packing, sharding, simhash, toxicity, url_rules
+from social_lake.llm import bpe, packing, permutation_index, sharding, simhash, toxicity, url_rules, vector_dedup
 from social_lake.sources.tables import read_table
 
 
@@ -58,3 +58,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth id."""
+    return permutation_index.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector, at a cosine of 0.9."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
