@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from social_lake.llm import bpe, packing, permutation_index, sharding, simhash, toxicity, url_rules, vector_dedup
+from social_lake.llm import (
+    bpe, lines, packing, permutation_index, sharding, simhash, toxicity, url_rules, vector_dedup,
+)
 from social_lake.sources.tables import read_table
 
 
@@ -68,3 +70,9 @@ def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector, at a cosine of 0.9."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the multi-line passages that an earlier document has."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(docs)
