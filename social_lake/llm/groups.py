@@ -11,10 +11,10 @@ import pyarrow as pa
 STEP_ROWS = 200_000
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, step_rows: int = STEP_ROWS) -> Iterator[pa.Table]:
     """Tables in which no group of equal ``key`` is cut, from batches sorted by it.
 
-    At most STEP_ROWS rows and one group are held at a time.
+    At most ``step_rows`` rows, a batch and one group are held at a time.
     """
     held: list[pa.RecordBatch] = []
     rows = 0
@@ -23,7 +23,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
             continue
         held.append(batch)
         rows += batch.num_rows
-        if rows < STEP_ROWS:
+        if rows < step_rows:
             continue
         last = batch.column(key)[batch.num_rows - 1]
         table = pa.Table.from_batches(held)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from social_lake.llm import (
-    bpe, lines, packing, permutation_index, sharding, simhash, toxicity, url_rules, vector_dedup,
+    bpe, lines, packing, permutation_index, repeats, sharding, simhash, toxicity, url_rules,
+    vector_dedup,
 )
 from social_lake.sources.tables import read_table
 
@@ -76,3 +77,9 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the multi-line passages that an earlier document has."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return lines.remove_repeated_lines(docs)
+
+
+def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeated_strings(docs).drop("text")
