@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,14 +120,15 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for doc, text, asked in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "asked"))):
                 data = text.encode()
                 for at in asked:
-                    low = max(0, at - SIDE)
-                    cut = data[low:at + WIDTH]
-                    for side, half in ((b"<", data[max(0, at + ANCHOR - HALF):at + ANCHOR]), (b">", data[at:at + HALF])):
-                        if len(half) == HALF:
-                            keys.append(int.from_bytes(hashlib.blake2b(side + half, digest_size=8).digest(), "little", signed=True))
+                    # Strings that hold the left half end by its right neighbour's end, and the other way round.
+                    for side, half, low, high in ((b"<", at + ANCHOR - HALF, at - SIDE, at + HALF),
+                                                  (b">", at, at + ANCHOR - HALF, at + WIDTH)):
+                        shared = data[max(0, half):half + HALF]
+                        if len(shared) == HALF:
+                            keys.append(int.from_bytes(hashlib.blake2b(side + shared, digest_size=8).digest(), "little", signed=True))
                             ids.append(doc)
-                            starts.append(low)
-                            cuts.append(cut)
+                            starts.append(max(0, low))
+                            cuts.append(data[max(0, low):high])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(cuts, pa.binary())],
                 ["half", "doc_id", "start", "cut"])
@@ -157,15 +159,33 @@ def repeated_strings(half: np.ndarray, doc: np.ndarray, cuts: list[bytes]) -> tu
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated stretches of cuts sorted by (half, cut, doc_id); cuts that are equal as a whole are sorted once."""
     for table in whole_groups(batches, "half", CONTEXTS_AT_ONCE):
         half, doc, start = (table.column(c).to_numpy() for c in ("half", "doc_id", "start"))
-        bounds = group_bounds(half)
-        several = np.minimum.reduceat(doc, bounds[:-1]) != np.maximum.reduceat(doc, bounds[:-1])
+        cut = table.column("cut").combine_chunks()
+        new = np.ones(len(half), bool)
+        new[1:] = (half[1:] != half[:-1]) | ~pc.equal(cut[1:], cut[:-1]).to_numpy(zero_copy_only=False)
+        heads = np.flatnonzero(new)
+        run = np.cumsum(new) - 1
+        owner = doc[heads]
+        later = np.flatnonzero(doc > owner[run])
+        length = pc.binary_length(cut).to_numpy()
+        found = [(later, np.zeros(len(later), int), length[later])]
+        bounds = group_bounds(half[heads])
+        several = np.minimum.reduceat(owner, bounds[:-1]) != np.maximum.reduceat(owner, bounds[:-1])
         some = spread(bounds[:-1][several], np.diff(bounds)[several])
-        if not len(some):
-            continue
-        rows, first, end = repeated_strings(half[some], doc[some], table.column("cut").take(pa.array(some)).to_pylist())
-        rows = some[rows]
+        if len(some):
+            distinct = heads[some]
+            rows, first, end = repeated_strings(half[distinct], doc[distinct], cut.take(pa.array(distinct)).to_pylist())
+            # A document may hold the same cut at several places.
+            first_of, places = some[rows], np.append(heads, len(half))
+            own = spread(places[first_of], places[first_of + 1] - places[first_of])
+            times = places[first_of + 1] - places[first_of]
+            kept = doc[own] == np.repeat(owner[first_of], times)
+            found.append((own[kept], np.repeat(first, times)[kept], np.repeat(end, times)[kept]))
+        rows, first, end = (np.concatenate(x) for x in zip(*found))
+        whole = end - first >= WIDTH
+        rows, first, end = rows[whole], first[whole], end[whole]
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc[rows]), pa.array((start[rows] + first).astype(np.int32)), pa.array((start[rows] + end).astype(np.int32))],
             ["doc_id", "start", "end"])
@@ -189,7 +209,8 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
         _settle_equal, "anchor long, doc_id long, at int"), "anchors")
     asked = settled.where("anchor IS NOT NULL").groupBy("doc_id").agg(F.collect_set("at").alias("asked"))
     cuts = whole.join(asked, "doc_id").mapInArrow(_surroundings, "half long, doc_id long, start int, cut binary")
-    partly = cuts.repartition("half").sortWithinPartitions("half").mapInArrow(_compare, "doc_id long, start int, end int")
+    partly = cuts.repartition("half").sortWithinPartitions("half", "cut", "doc_id").mapInArrow(
+        _compare, "doc_id long, start int, end int")
     equal = settled.where("anchor IS NULL").select(
         "doc_id", F.greatest(F.col("at") - SIDE, F.lit(0)).alias("start"), (F.col("at") + WIDTH).alias("end"))
     spans = equal.unionByName(partly).groupBy(F.col("doc_id").alias("_id")).agg(
