@@ -21,33 +21,31 @@ LEADING_DATE = r"^\d{4}-\d{2}-\d{2}"
 TRUE_WORDS = ["true", "1", "yes", "y"]
 FALSE_WORDS = ["false", "0", "no", "n"]
 
-_LONG_MAX = 9.2e18
+# Whole numbers in plain notation, and numbers with an exponent or without digits before the point.
+WHOLE_TEXT = r"(?U)^\s*([+-]?[0-9]+)(?:\.0*)?\s*$"
+OTHER_TEXT = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*[eE][+-]?[0-9]+|\.[0-9]+(?:[eE][+-]?[0-9]+)?))\s*$"
+# The first double above every BIGINT.
+_PAST_LONG = float(1 << 63)
 
 
-def _decimal_to_long(d: Column) -> Column:
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+def _whole_double(d: Column) -> Column:
+    """A double without a fraction as BIGINT. The lambda names the value once, which keeps generated code short."""
+    fits = lambda x: F.when((x == F.floor(x)) & (x >= -_PAST_LONG) & (x < _PAST_LONG), x.try_cast("bigint"))
+    return F.transform(F.array(d), fits)[0]
 
 
 def to_count(v: Column) -> Column:
     """Counts as BIGINT: integral numbers and numeric text (``"263"``, ``" 7 "``,
     ``"12.0"``, ``"1e3"``); booleans as 1 and 0; fractions and junk such as ``1,200`` are NULL."""
     t = F.schema_of_variant(v)
-    s = strip(F.try_variant_get(v, "$", "string"))
-    as_dec = F.try_variant_get(v, "$", "decimal(38,10)")
-    as_dbl = F.try_variant_get(v, "$", "double")
+    as_text = F.try_variant_get(v, "$", "string")
     return (
-        F.when(v.isNull(), F.lit(None).cast("bigint"))
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
-        .when(t.startswith("DECIMAL"), _decimal_to_long(as_dec))
-        .when(
-            t.isin("DOUBLE", "FLOAT"),
-            F.when((as_dbl == F.floor(as_dbl)) & (F.abs(as_dbl) < _LONG_MAX), as_dbl.cast("bigint")),
-        )
-        .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("bigint"))
-        .when(
-            (t == "STRING") & s.rlike(NUMERIC_TEXT),
-            _decimal_to_long(s.try_cast("decimal(38,10)")),
-        )
+        F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("bigint"))
+        .when(t.isin("DOUBLE", "FLOAT"), _whole_double(F.try_variant_get(v, "$", "double")))
+        .otherwise(F.coalesce(
+            F.regexp_extract(as_text, WHOLE_TEXT, 1).try_cast("bigint"),
+            _whole_double(F.regexp_extract(as_text, OTHER_TEXT, 1).try_cast("double")),
+        ))
     )
 
 

@@ -26,7 +26,7 @@ from social_lake.plans.similarity import near_duplicate_comments as _near_duplic
 from social_lake.session import configure, run_folder, table_path
 from social_lake.sources import bronze
 from social_lake.sources.sinks import write_landed_files
-from social_lake.sources.tables import read_table, spread
+from social_lake.sources.tables import read_table
 from social_lake.streaming import queue as Q
 
 # Name written in the ``source`` field of planned jobs.
@@ -44,7 +44,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(_table(spark, tables_dir, "provider_responses"), "response_id")
+    return _table(spark, tables_dir, "provider_responses")
 
 
 # ---- bronze -----------------------------------------------------------------
@@ -116,12 +116,16 @@ def schedule_jobs_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def schedule_jobs_override(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _override_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.plan_jobs_override(
         _table(spark, tables_dir, "url_submissions"), _table(spark, tables_dir, "dataset_catalog"), JOB_SOURCE
     )
 
 
+def schedule_jobs_override(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _override_jobs(spark, tables_dir).drop("source")
+
+
 # ---- responses --------------------------------------------------------------
 
 
@@ -267,7 +271,7 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     out = run_folder(spark, "silver-stream")
-    landed = Q.read_stream(spark, tables_dir, "file_name STRING, body STRING", "bronze_files.parquet")
+    landed = Q.read_stream(spark, table_path(tables_dir, "bronze_files"), "file_name STRING, body STRING")
     landed = landed.select(F.col("file_name").alias("source_file"), "body")
     refresh.silver_stream(landed, f"{out}/lake", f"{out}/checkpoint").awaitTermination()
     return refresh.lake_counts(spark, f"{out}/lake", with_errors=True)
@@ -284,14 +288,14 @@ def collect_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_job_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs = schedule_jobs_inferred(spark, tables_dir).drop("submission_id").unionByName(
-        schedule_jobs_override(spark, tables_dir).drop("submission_id", "key_pos")
+        _override_jobs(spark, tables_dir).drop("submission_id", "key_pos")
     )
     return routing.publish_jobs(jobs, run_folder(spark, "queue"), batch_id=0)
 
 
 def _queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return Q.read_stream(spark, tables_dir, Q.MESSAGE_SCHEMA, "queue_messages.parquet")
+    return Q.read_stream(spark, table_path(tables_dir, "queue_messages"), Q.MESSAGE_SCHEMA)
 
 
 def _consume_queue(spark: SparkSession, tables_dir: str) -> str:
@@ -312,7 +316,7 @@ def dead_letter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def envelope_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     out = run_folder(spark, "envelopes")
-    events = Q.read_stream(spark, tables_dir, Q.ENVELOPE_SCHEMA, "queue_envelopes.parquet")
+    events = Q.read_stream(spark, table_path(tables_dir, "queue_envelopes"), Q.ENVELOPE_SCHEMA)
     Q.envelope_consumer(events, f"{out}/store", f"{out}/dead_letters", f"{out}/checkpoint").awaitTermination()
     return Q.read_envelope_store(spark, f"{out}/store")
 

@@ -91,9 +91,27 @@ def entity_files(docs: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def carried(entity: str) -> list[str]:
+    """Columns that order the rows of an entity: file, record and, for comments, reply."""
+    return ["source_file", "record_pos", *(["reply_pos"] if entity == "comments" else [])]
+
+
+def item_column(entity: str) -> str | None:
+    """The column of a row's own record where that is not the file's record."""
+    return "item" if entity == "comments" else None
+
+
 def entity_rows(docs: DataFrame, entity: str) -> DataFrame:
     """Typed rows of ``entity`` in silver column order, before de-duplication.
 
+    Carries the columns of :func:`carried`, so that callers can order rows.
+    """
+    return N.typed_values(entity, untyped_rows(docs, entity), SILVER[entity], carried(entity), item_column(entity))
+
+
+def untyped_rows(docs: DataFrame, entity: str) -> DataFrame:
+    """Rows of ``entity`` with their values as collected, to be typed later.
+
     Carries ``record_pos`` (and ``reply_pos`` for comments, -1 on a comment's own
     row) so that callers can order rows by (source_file, record_pos, reply_pos).
     """
@@ -109,7 +127,7 @@ def entity_rows(docs: DataFrame, entity: str) -> DataFrame:
         kept = recs.where(_kept(F.col("fail"), F.col("record_pos"))).withColumn(
             "record_pos", F.col("record_pos").cast("bigint")
         )
-        return N.entity_projection(entity, kept, schema, ["source_file", "record_pos"])
+        return N.entity_values(entity, kept, schema, carried(entity))
     replies = F.coalesce(
         F.when(F.col("platform").isin(*N.REPLIES), as_array(field(F.col("record"), "replies"))),
         F.array().cast("array<variant>"),
@@ -128,7 +146,7 @@ def entity_rows(docs: DataFrame, entity: str) -> DataFrame:
         .where(_kept(F.col("fail"), F.col("record_pos"), F.col("reply_pos")))
     )
     rows = rows.withColumn("record_pos", F.col("record_pos").cast("bigint"))
-    return N.entity_projection(entity, rows, schema, ["source_file", "record_pos", "reply_pos"], y="item")
+    return N.entity_values(entity, rows, schema, carried(entity), item_column(entity))
 
 
 def parse_failure_reason(body: Column) -> Column:

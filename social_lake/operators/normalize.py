@@ -678,17 +678,29 @@ def _projection_columns(entity: str, schema, y: str | None):
 _COLUMN_CACHE: dict = {}
 
 
-def entity_projection(entity: str, df, schema, carry: list[str], y: str | None = None):
-    """Typed rows of ``entity`` from ``df`` (see :func:`_projection_columns`); ``carry`` columns pass through.
-
-    The column expressions only name columns, so they are built once per
-    Spark context and reused by every job of the process.
-    """
+def _columns(entity: str, schema, y: str | None):
+    """Column expressions of an entity. They only name columns, so they are built once per
+    Spark context and reused by every job of the process."""
     key = (id(SparkContext._active_spark_context), entity, tuple(schema), y)
     if key not in _COLUMN_CACHE:
         _COLUMN_CACHE[key] = _projection_columns(entity, schema, y)
-    fields, stage_cols, final = _COLUMN_CACHE[key]
+    return _COLUMN_CACHE[key]
+
+
+def entity_values(entity: str, df, schema, carry: list[str], y: str | None = None):
+    """Rows of ``entity`` from ``df`` with untyped values (see :func:`_projection_columns`); ``carry`` columns pass through."""
+    fields, stage_cols, _ = _columns(entity, schema, y)
     keep = carry + (["reply_pos"] if y is not None and "reply_pos" not in carry else [])
     extracted = df.select("platform", *keep, *fields)
-    merged = extracted.select("platform", *carry, *stage_cols)
-    return merged.select("platform", *final, *carry)
+    return extracted.select("platform", *carry, *stage_cols)
+
+
+def typed_values(entity: str, values, schema, carry: list[str], y: str | None = None):
+    """Silver columns, typed, of rows made by :func:`entity_values`."""
+    return values.select("platform", *_columns(entity, schema, y)[2], *carry)
+
+
+def typed_column(entity: str, name: str, schema, y: str | None = None) -> Column:
+    """The typed silver column ``name`` over rows made by :func:`entity_values`."""
+    names = [n for n, _ in schema if n not in ("platform", "source_file")]
+    return _columns(entity, schema, y)[2][names.index(name)]

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from social_lake.functions.text import is_blank, strip
-from social_lake.operators.joins import broadcast_if_small
 
 # Requested entity names and their canonical form.
 ENTITY_ALIASES = {
@@ -157,7 +156,7 @@ def configured(catalog: DataFrame) -> DataFrame:
 
 def lookup(catalog: DataFrame) -> DataFrame:
     """The catalog as a broadcast lookup when its size is proven small, else a plain join side."""
-    return broadcast_if_small(configured(catalog), max_rows=100_000)
+    return configured(catalog)
 
 
 def explode_urls(submissions: DataFrame) -> DataFrame:

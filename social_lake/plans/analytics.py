@@ -246,25 +246,14 @@ def weekly_active_authors(posts: DataFrame, videos: DataFrame, comments: DataFra
     )
 
 
-def approx_daily_authors(posts: DataFrame, videos: DataFrame, comments: DataFrame,
-                         rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct authors per platform and UTC day.
+def approx_daily_authors(posts: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
+    """Distinct authors per platform and UTC day, counted exactly.
 
-    A HyperLogLog++ sketch (relative error ``rsd``) serves every group; groups
-    whose estimate is below ``exact_below`` are recounted exactly from their
-    distinct (group, author) pairs, which are few by construction.
+    Pairs of day and author are made distinct before they are counted, so a
+    busy day is spread over many tasks.
     """
-    a = _active_authors(posts, videos, comments).withColumn("day", F.to_date("date_posted"))
-    est = a.groupBy("platform", "day").agg(F.approx_count_distinct("author", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("platform", "day")
-    exact = (
-        a.join(small, ["platform", "day"], "left_semi")
-        .groupBy("platform", "day")
-        .agg(F.countDistinct("author").alias("exact"))
-    )
-    return est.join(exact, ["platform", "day"], "left").select(
-        "platform", "day", F.coalesce("exact", "est").cast("bigint").alias("authors")
-    )
+    days = _active_authors(posts, videos, comments).select("platform", F.to_date("date_posted").alias("day"), "author")
+    return days.distinct().groupBy("platform", "day").agg(F.count("*").cast("bigint").alias("authors"))
 
 
 def view_quantiles(videos: DataFrame, accuracy: int = 10_000) -> DataFrame:

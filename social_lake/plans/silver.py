@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from social_lake.operators.dedup import conform, keep_latest
-from social_lake.operators.extract import entity_rows, error_ledger
+from social_lake.operators.extract import entity_rows, error_ledger, item_column, untyped_rows
+from social_lake.operators.normalize import typed_column, typed_values
 from social_lake.schemas import ERRORS, ID_COLUMN, SILVER
 from social_lake.sources.bronze import parse_documents
 
@@ -20,10 +21,15 @@ def order_columns(entity: str) -> list[str]:
 
 
 def silver_table(docs: DataFrame, entity: str) -> DataFrame:
-    """The de-duplicated, typed silver table of ``entity`` from parsed documents."""
-    rows = entity_rows(docs, entity)
-    latest = keep_latest(rows, ID_COLUMN[entity], order_columns(entity))
-    return conform(latest, SILVER[entity])
+    """The de-duplicated, typed silver table of ``entity`` from parsed documents.
+
+    Only the id is typed before the shuffle. The other columns are typed on the
+    rows that survive, which also keeps the code of each stage compilable.
+    """
+    schema, item = SILVER[entity], item_column(entity)
+    rows = untyped_rows(docs, entity).withColumn("_id", typed_column(entity, ID_COLUMN[entity], schema, item))
+    latest = keep_latest(rows, "_id", order_columns(entity))
+    return conform(typed_values(entity, latest, schema, ["source_file"], item), schema)
 
 
 def silver_from_files(files: DataFrame, entity: str) -> DataFrame:

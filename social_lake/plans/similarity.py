@@ -23,10 +23,10 @@ from social_lake.plans.graphs import _cut
 
 # Characters per shingle.
 SHINGLE_CHARS = 5
-# Signature length and banding: 10 bands of 10 hashes put pairs with a Jaccard
-# similarity near 0.8 or more into a shared bucket with high probability.
-BANDS = 10
-ROWS_PER_BAND = 10
+# Signature length and banding: of pairs with a Jaccard similarity of 0.8, 97 in
+# 100 share one of the buckets; at 0.5 it is 7 in 100, at 0.3 hardly any.
+BANDS = 20
+ROWS_PER_BAND = 8
 # Universal hashing modulus (a Mersenne prime), so a * h + b stays inside BIGINT.
 _PRIME = 2_147_483_647
 
@@ -104,24 +104,22 @@ def _components(memberships: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicate_comments(comments: DataFrame, min_chars: int = 20) -> DataFrame:
+def near_duplicate_comments(comments: DataFrame) -> DataFrame:
     """Clusters of comments whose texts are near copies, across platforms.
 
-    Comments with at least ``min_chars`` characters of normalized text take
-    part. Returns one row per clustered comment: (platform, comment_id,
-    source_file, cluster, cluster_size), where ``cluster`` is the smallest
-    member key and only clusters of two or more comments are kept.
+    Every comment with a letter or digit takes part. Equal texts are clustered
+    as one, so a text that thousands post costs no more than a rare one.
+    Returns one row per clustered comment: (platform, comment_id, source_file,
+    cluster, cluster_size), where ``cluster`` is the smallest normalized text
+    and only clusters of two or more comments are kept.
     """
-    norm = normalized_text(F.col("comment_text"))
     items = comments.select(
-        "platform", "comment_id", "source_file",
-        F.concat_ws("|", "platform", F.coalesce("comment_id", F.lit("")), "source_file").alias("node"),
-        norm.alias("norm"),
-    ).where(F.length("norm") >= min_chars)
-    memberships = items.select("node", F.explode(band_buckets(F.col("norm"))).alias("bucket")).distinct()
-    labels = _components(memberships)
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    clustered = labels.join(sizes.where(F.col("cluster_size") >= 2), "label")
+        "platform", "comment_id", "source_file", normalized_text(F.col("comment_text")).alias("node"),
+    ).where(F.length("node") > 0)
+    texts = items.groupBy("node").agg(F.count("*").alias("copies"))
+    labels = _components(texts.select("node", F.explode(band_buckets(F.col("node"))).alias("bucket")))
+    sizes = labels.join(texts, "node").groupBy("label").agg(F.sum("copies").alias("cluster_size"))
+    clustered = labels.join(sizes.where("cluster_size >= 2"), "label")
     return items.join(clustered, "node").select(
         "platform", "comment_id", "source_file",
         F.col("label").alias("cluster"), F.col("cluster_size").cast("bigint"),

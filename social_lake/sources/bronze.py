@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from social_lake.functions.json import as_array, is_object
-from social_lake.sources.tables import spread
 
 # Marker appended after the body so that text following the first JSON value
 # is detected: the wrapped array must end with exactly this element.
@@ -21,10 +20,8 @@ _END_MARK = "~end-of-document~"
 
 
 def read_bronze_table(spark: SparkSession, path: str) -> DataFrame:
-    """Landed files stored as a table of (file_name, body); returns (source_file, body),
-    spread over the cluster when the table has fewer scan tasks than cores."""
-    files = spark.read.parquet(path).select(F.col("file_name").alias("source_file"), F.col("body"))
-    return spread(files, "source_file")
+    """Landed files stored as a table of (file_name, body); returns (source_file, body)."""
+    return spark.read.parquet(path).select(F.col("file_name").alias("source_file"), F.col("body"))
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Readers for the collection tables and a guard that keeps small inputs parallel."""
+"""Readers for the collection tables."""
 
 from __future__ import annotations
 
@@ -7,19 +7,5 @@ from pyspark.sql import DataFrame, SparkSession
 from social_lake.session import table_path
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-distribute rows by ``key`` when the scan gives fewer tasks than the cluster has cores.
-
-    A table stored as a few large row groups is read by a few tasks; parsing
-    whole JSON documents is CPU-bound, so those rows are spread once. A table
-    already split into at least as many scan tasks as cores is left as is, so
-    a large input is never reshuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))

@@ -28,13 +28,25 @@ DEFAULT_JOB_ID = "job"
 PROCESSED_STATUS = "processed"
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str, pattern: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Parquet table stored as one file or as a folder of files.
+
+    A plain path must name a folder; as a glob, here with its first letter in
+    brackets, it may also match a single file.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}/[{name[0]}]{name[1:]}")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All batches written to ``folder``; none if the stream has brought no data yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def json_value(s: Column) -> Column:
@@ -58,7 +70,7 @@ def stamped_payload(obj: Column) -> Column:
     return (
         F.when(has_status, body)
         .when(body == "{}", F.concat(stamp, F.lit("}")))
-        .otherwise(F.concat(stamp, F.lit(","), F.substring(body, 2, 1 << 30)))
+        .otherwise(F.concat(stamp, F.lit(","), body.substr(F.lit(2), F.length(body))))
     )
 
 
@@ -115,14 +127,12 @@ def queue_consumer(messages: DataFrame, store_dir: str, dead_letter_dir: str, ch
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The keyed store: latest payload per key over all written batches."""
-    rows = spark.read.schema("key STRING, payload STRING, last_seq BIGINT").parquet(store_dir)
+    rows = read_batches(spark, store_dir, "key STRING, payload STRING, last_seq BIGINT")
     return latest_per_key(rows.select("key", "payload", "last_seq"), ["last_seq"])
 
 
 def read_dead_letters(spark: SparkSession, dead_letter_dir: str) -> DataFrame:
-    rows = spark.read.schema(
-        "seq BIGINT, message_id STRING, outcome STRING, original_message STRING, reason STRING, attempts INT"
-    ).parquet(dead_letter_dir)
+    rows = read_batches(spark, dead_letter_dir, "seq BIGINT, message_id STRING, outcome STRING, original_message STRING, reason STRING, attempts INT")
     return rows.select("seq", "message_id", "outcome", "original_message", "reason", "attempts").dropDuplicates(["seq"])
 
 
@@ -162,7 +172,7 @@ def envelope_consumer(envelopes: DataFrame, store_dir: str, dead_letter_dir: str
 
 
 def read_envelope_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    rows = spark.read.schema("key STRING, payload STRING, last_seq BIGINT, record_pos BIGINT").parquet(store_dir)
+    rows = read_batches(spark, store_dir, "key STRING, payload STRING, last_seq BIGINT, record_pos BIGINT")
     return latest_per_key(rows, ["last_seq", "record_pos"]).select("key", "payload", "last_seq")
 
 
@@ -191,9 +201,7 @@ def hourly_load_consumer(messages: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def read_hourly_load(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = spark.read.schema(
-        "window_start TIMESTAMP, message_id STRING, deliveries BIGINT, redeliveries BIGINT, bad_bodies BIGINT"
-    ).parquet(out_dir)
+    rows = read_batches(spark, out_dir, "window_start TIMESTAMP, message_id STRING, deliveries BIGINT, redeliveries BIGINT, bad_bodies BIGINT")
     return rows.groupBy("window_start").agg(
         F.sum("deliveries").cast("bigint").alias("deliveries"),
         F.countDistinct("message_id").cast("bigint").alias("messages"),
