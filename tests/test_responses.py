@@ -17,10 +17,23 @@ def _responses(spark, rows):
     return spark.createDataFrame([(i, run, key, b, at, 200, body, err) for i, run, key, b, body, err in rows], RESPONSES)
 
 
-def test_ndjson_with_final_newline_gives_two_records(spark):
-    parsed = R.parse_responses(_responses(spark, [(1, 1, "facebook_profile", 0, '{"id": "1"}\n{"id": "2"}\n', None)]))
-    rows = sorted((r.record_pos, r.parse_ok) for r in parsed.collect())
-    assert rows == [(0, True), (1, True)]
+def test_lines_with_blank_ones_between_give_their_records(spark):
+    body = '\n{"post": {"likes": [4, 5]}}\n\n   \n{"post": null, "note": "a b"}\n\n'
+    parsed = R.parsed_records_text(R.parse_responses(_responses(spark, [(3, 8, "reddit_post", 2, body, None)])))
+    rows = {r.record_pos: json.loads(r.record) for r in parsed.collect()}
+    assert rows == {0: {"post": {"likes": [4, 5]}}, 1: {"post": None, "note": "a b"}}
+
+
+def test_failed_pairs_leave_no_records_of_any_kind(spark):
+    made_up_error = '[{"error": "gone", "url": "u"}]'
+    responses = _responses(spark, [
+        (1, 5, "a", 0, made_up_error, None), (2, 5, "a", 1, None, "timeout"),
+        (3, 5, "b", 0, '[{"id": 1}, {"error": "gone"}]', None),
+    ])
+    lines, errors, landed = R.bronze_landing(responses, R.parse_responses(responses), "20260201_000000_000000")
+    assert [r.dataset_key for r in landed.collect()] == ["b"]
+    assert [(r.dataset_key, r.record_pos) for r in errors.collect()] == [("b", 1)]
+    assert lines.count() == 1
 
 
 def test_bodies_array_object_bad_and_empty(spark):

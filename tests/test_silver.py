@@ -21,18 +21,25 @@ def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-def test_one_file_per_platform_gives_three_posts_and_one_comment(spark):
+def test_short_and_upper_case_names_select_their_shapes(spark):
+    # Made-up records under names of older collectors, several to a file.
     files = files_df(spark, [
-        ("instagram_post_20260101_000000.json", '[{"post_id": "ig1", "url": "https://instagram.com/p/1"}]'),
-        ("facebook_post_20260101_000000.json", '[{"post_id": "fb1", "url": "https://facebook.com/x/posts/1"}]'),
-        ("reddit_post_20260101_000000.json", '[{"post_id": "t3_abc", "url": "https://reddit.com/r/x/1"}]'),
-        ("youtube_comments_20260101_000000.json", '[{"comment_id": "yc1", "comment_text": "hi", "video_id": "v"}]'),
+        ("result_20260311_081500_RE_POST.json", json.dumps([
+            {"post_id": "k9", "title": "Kiln repair", "num_upvotes": "12", "user_posted": "mira"},
+            {"post_id": "k10", "title": "Glaze test", "num_upvotes": 3.0},
+        ])),
+        ("Archive-FB_Post-march.json", json.dumps({"post_id": "77", "content": "Open day", "num_shares": "1,200", "is_sponsored": "no"})),
+        ("tt_comment_7.json", json.dumps([{"comment_id": "c1", "comment_text": "nice",
+                                           "replies": [{"comment_id": "c2", "comment_text": "thanks"}]}])),
+        ("notes.json", json.dumps([{"post_id": "ignored"}])),
     ])
-    posts = _rows(silver_posts(files))
-    assert sorted(p["platform"] for p in posts) == ["facebook", "instagram", "reddit"]
-    assert {p["post_id"] for p in posts} == {"ig1", "fb1", "t3_abc"}
-    comments = _rows(silver_comments(files))
-    assert [(c["platform"], c["comment_id"], c["post_id"]) for c in comments] == [("youtube", "yc1", "v")]
+    posts = {p["post_id"]: p for p in _rows(silver_posts(files))}
+    assert set(posts) == {"k9", "k10", "77"}
+    assert (posts["k9"]["platform"], posts["k9"]["title"], posts["k9"]["impressions_total"]) == ("reddit", "Kiln repair", 12)
+    assert posts["k10"]["impressions_upvotes"] == 3
+    assert (posts["77"]["content"], posts["77"]["shares_total"], posts["77"]["is_sponsored"]) == ("Open day", None, False)
+    comments = {c["comment_id"]: c for c in _rows(silver_comments(files))}
+    assert comments["c2"]["parent_comment_id"] == "c1" and comments["c2"]["is_reply"] and not comments["c1"]["is_reply"]
 
 
 def test_empty_input_gives_empty_tables_with_the_full_schema(spark):

@@ -41,7 +41,7 @@ def test_clusters_match_brute_force_similarity(spark):
     ]
     comments = spark.createDataFrame(rows, "platform STRING, comment_id STRING, source_file STRING, comment_text STRING")
     got = {(r.platform, r.comment_id): (r.cluster, r.cluster_size) for r in near_duplicate_comments(comments).collect()}
-    texts = {(p, c): t for p, c, _, t in rows if t and len(t) >= 20}
+    texts = {(p, c): t for p, c, _, t in rows if t}
     for a, b in itertools.combinations(sorted(texts), 2):
         j = _jaccard(texts[a], texts[b])
         if j >= 0.9:
@@ -50,3 +50,11 @@ def test_clusters_match_brute_force_similarity(spark):
             assert a not in got or b not in got or got[a][0] != got[b][0], (a, b, j)
     assert got[("youtube", "1")][1] == 3 and got[("facebook", "4")][1] == 2
     assert ("instagram", "6") not in got and ("reddit", "7") not in got
+
+
+def test_short_copies_cluster_and_rows_without_an_id_stay_apart(spark):
+    rows = [("reddit", None, "f.json", "first!"), ("reddit", None, "f.json", "a quiet walk by the river"),
+            ("tiktok", "1", "g.json", "FIRST"), ("tiktok", "2", "g.json", "\U0001f600")]
+    comments = spark.createDataFrame(rows, "platform STRING, comment_id STRING, source_file STRING, comment_text STRING")
+    got = sorted((r.platform, r.cluster, r.cluster_size) for r in near_duplicate_comments(comments).collect())
+    assert got == [("reddit", "first", 2), ("tiktok", "first", 2)]

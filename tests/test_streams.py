@@ -28,7 +28,7 @@ def _write_messages(spark, folder, name, rows):
 
 
 def _consume(spark, scratch, max_files=None):
-    messages = Q.read_stream(spark, f"{scratch}/in", Q.MESSAGE_SCHEMA, "*.parquet", max_files)
+    messages = Q.read_stream(spark, f"{scratch}/in", Q.MESSAGE_SCHEMA, max_files)
     q = Q.queue_consumer(messages, f"{scratch}/store", f"{scratch}/dead", f"{scratch}/ck")
     q.awaitTermination()
 
@@ -78,3 +78,20 @@ def test_envelopes_store_inner_bodies_without_status(spark, scratch):
     Q.envelope_consumer(stream, f"{scratch}/store", f"{scratch}/dead", f"{scratch}/ck").awaitTermination()
     store = Q.read_envelope_store(spark, f"{scratch}/store").collect()
     assert [(r.key, json.loads(r.payload)) for r in store] == [("processed/e1.json", json.loads(inner))]
+
+
+def test_one_file_and_a_folder_of_parts_give_the_same_store(spark, scratch):
+    at = ts("2026-05-01 10:00:00")
+    rows = [(i, f"m{i}", json.dumps({"id": f"j{i % 3}", "n": i}), 1, at) for i in range(9)]
+    messages = spark.createDataFrame(rows, Q.MESSAGE_SCHEMA)
+    _write_parquet_file(spark, messages, f"{scratch}/one", "messages")
+    messages.repartition(4).write.parquet(f"{scratch}/parts/messages.parquet")
+    messages.limit(0).write.parquet(f"{scratch}/none/messages.parquet")
+    stores = {}
+    for kind in ("one", "parts", "none"):
+        stream = Q.read_stream(spark, f"{scratch}/{kind}/messages.parquet", Q.MESSAGE_SCHEMA)
+        out = f"{scratch}/{kind}-out"
+        Q.queue_consumer(stream, f"{out}/store", f"{out}/dead", f"{out}/ck").awaitTermination()
+        stores[kind] = sorted(tuple(r) for r in Q.read_store(spark, f"{out}/store").collect())
+    assert [last for _, _, last in stores["one"]] == [6, 7, 8]
+    assert stores["parts"] == stores["one"] and stores["none"] == []
