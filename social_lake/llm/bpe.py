@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from functools import lru_cache
 
 import regex
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from social_lake.llm.texts import with_text_columns
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NONE = 1 << 62
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 CACHED_BYTES = 64
 
 
@@ -133,6 +134,12 @@ class ByteBpe:
         return b"".join(self.token_bytes[i] for i in ids).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def kept_bpe(vocabulary: str) -> ByteBpe:
+    """One encoder for all tasks that a Python worker runs, so that they share its words."""
+    return ByteBpe(vocabulary)
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, or in the folder named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -153,7 +160,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", with_ids:
     schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids
 
     def make():
-        bpe = ByteBpe(shared.value)
+        bpe = kept_bpe(shared.value)
 
         def work(texts: list[str]) -> list[list]:
             rows = []

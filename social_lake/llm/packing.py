@@ -10,8 +10,12 @@ plan by their length and their number among pieces of that length.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +27,21 @@ from social_lake.llm.storage import written
 from social_lake.llm.texts import pieces
 
 PLACES = "length long, first long, last long, sequence long, repeats long, place long"
-CACHED_CHUNKS = 400_000
+CACHED_WORDS = 1_000_000
+CLOSING = re.compile(rb"([a-z0-9])([.,])(?=\s|$)")
 
 
 class ChunkTokens:
-    """Token ids of whole texts as bytes, for a tokenizer whose tokens never cross white space."""
+    """Token ids of whole texts as bytes, for a tokenizer that drops white space and letter case.
+
+    Its tokens never cross white space, nor the step from a letter to a closing
+    full stop or comma, so a text is the sum of its words and each word is
+    encoded once.
+    """
 
     def __init__(self, tokenizer: str):
+        # Tasks already use all cores; the library's own threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -37,16 +49,29 @@ class ChunkTokens:
         self.tokenizer.no_padding()
         self.cache: dict[bytes, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids of ``text``."""
-        chunks = text.encode().split()
-        new = list({c for c in chunks if c not in self.cache})
-        made = self.tokenizer.encode_batch([c.decode() for c in new], add_special_tokens=False)
-        self.cache.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(new, made))
-        out = b"".join([self.cache[c] for c in chunks])
-        if len(self.cache) > CACHED_CHUNKS:
+    def words(self, text: str) -> list[bytes]:
+        data = text.encode()
+        # Spelled-out special tokens are case-sensitive and stay as they are.
+        return data.split() if b"<|" in data else CLOSING.sub(rb"\1 \2 ", data.lower()).split()
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of every text."""
+        split = [self.words(t) for t in texts]
+        if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
-        return out
+        new = list(set().union(*split).difference(self.cache))
+        for start in range(0, len(new), 10_000):
+            some = new[start:start + 10_000]
+            made = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.cache.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, made))
+        get = self.cache.__getitem__
+        return [b"".join(map(get, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def kept_tokens(tokenizer: str) -> ChunkTokens:
+    """One encoder for all tasks that a Python worker runs, so that they share its words."""
+    return ChunkTokens(tokenizer)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int, doc_id: str = "doc_id",
@@ -61,12 +86,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int, d
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = ChunkTokens(shared.value)
+        tokens = kept_tokens(shared.value)
         for batch in batches:
             for part in pieces(batch, "text"):
                 rows = []
-                for key, value in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = tokens.ids(value or "") + end
+                encoded = tokens.ids([t or "" for t in part.column("text").to_pylist()])
+                for key, ids in zip(part.column("doc_id").to_pylist(), encoded):
+                    ids += end
                     for start in range(0, len(ids), 4 * limit):
                         own = ids[start:start + 4 * limit]
                         rows.append((key, start // 4 // limit, start // 4, len(own) // 4, zlib.crc32(own)))

@@ -26,12 +26,12 @@ from social_lake.llm.suffix_groups import spread, suffix_order
 from social_lake.llm.texts import pieces
 
 WIDTH = 50
-ANCHOR = 20
+ANCHOR = 16
 SIDE = WIDTH - ANCHOR
 #: A string of WIDTH bytes holds all of an anchor's left or right half: HALF bytes with the anchor.
 HALF = (WIDTH + ANCHOR) // 2
 STRETCH = 1 << 20
-CONTEXTS_AT_ONCE = 10_000
+CONTEXTS_AT_ONCE = 40_000
 
 
 def text_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -28,17 +28,17 @@ def suffix_order(symbols: np.ndarray, bundle: np.ndarray) -> np.ndarray:
     up to the end of their own text.
     """
     n = len(symbols)
-    order = np.lexsort((symbols, bundle))
-    slot = np.empty(n, int)
+    order = np.lexsort((symbols, bundle)).astype(np.int32)
+    slot = np.empty(n, np.int32)
     slot[order] = np.arange(n)
     new = np.ones(n, bool)
     new[1:] = (symbols[order][1:] != symbols[order][:-1]) | (bundle[order][1:] != bundle[order][:-1])
     first = np.flatnonzero(new)
-    size = np.zeros(n + 1, int)
+    size = np.zeros(n + 1, np.int32)
     size[first] = np.diff(np.append(first, n))
-    group = np.empty(n, int)
+    group = np.empty(n, np.int32)
     group[order] = np.repeat(first, size[first])
-    before = np.arange(-1, n - 1)
+    before = np.arange(-1, n - 1, dtype=np.int32)
     end_of_text = symbols == 0
 
     # Descending: open[b] is the end of the groups of bundle b not yet taken; texts' ends stay in the lowest one.
@@ -89,7 +89,7 @@ def suffix_order(symbols: np.ndarray, bundle: np.ndarray) -> np.ndarray:
         group[moved] = np.repeat(target[parts], lengths)
 
     # What follows a Lyndon prefix starts at the next suffix of the same or a lower group.
-    after = np.full(n, n)
+    after = np.full(n, n, np.int32)
     source = np.flatnonzero(~np.append(True, end_of_text[:-1]))
     at = source - 1
     while len(source):
