@@ -26,7 +26,7 @@ from social_lake.llm.suffix_groups import spread, suffix_order
 from social_lake.llm.texts import pieces
 
 WIDTH = 50
-ANCHOR = 16
+ANCHOR = 20
 SIDE = WIDTH - ANCHOR
 #: A string of WIDTH bytes holds all of an anchor's left or right half: HALF bytes with the anchor.
 HALF = (WIDTH + ANCHOR) // 2
