@@ -8,6 +8,7 @@ whole documents are enough to train the sentence model.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass
 
@@ -76,33 +77,47 @@ def fit(sample: list[tuple[str, int]], min_texts: int = 4, least_excess: float =
     labels = np.array([y for _, y in sample], float)
     if len(set(labels)) < 2:
         return SentenceModel({}, -5.0)
-    bags: list[list[set[str]]] = []
+    # Words are numbered at once, so that the sample is held as integers.
+    number: dict[str, int] = {}
+    doc_of, sizes, word_of = array("i"), array("i"), array("i")
     texts_with, toxic_with = Counter(), Counter()
-    parts: dict[str, list[str]] = {}
-    for text, label in sample:
-        bag = [set(TOKENS.findall(s)) for s in SENTENCE_END.split(text.lower())]
-        bags.append([s for s in bag if s])
-        words = set().union(*bag)
-        parts.update((w, features(w)) for w in words if w not in parts)
-        present = {f for w in words for f in parts[w]}
+    for doc, (text, label) in enumerate(sample):
+        start = len(word_of)
+        for sentence in SENTENCE_END.split(text.lower()):
+            if words := set(TOKENS.findall(sentence)):
+                doc_of.append(doc)
+                sizes.append(len(words))
+                word_of.extend(number.setdefault(w, len(number)) for w in words)
+        present = set(word_of[start:])
         texts_with.update(present)
         if label:
             toxic_with.update(present)
     share = labels.mean()
-    telling = sorted(f for f, n in texts_with.items()
-                     if n >= min_texts and toxic_with[f] - n * share >= least_excess * (n * share * (1 - share)) ** 0.5)
+    # A text may hold several words of one stem; it then counts once for each, in both sums alike.
+    with_feature, toxic_feature = Counter(), Counter()
+    for word, i in number.items():
+        for f in features(word):
+            with_feature[f] += texts_with[i]
+            toxic_feature[f] += toxic_with[i]
+    telling = sorted(f for f, n in with_feature.items()
+                     if n >= min_texts and toxic_feature[f] - n * share >= least_excess * (n * share * (1 - share)) ** 0.5)
     index = {f: i for i, f in enumerate(telling)}
-    ids = {w: [index[f] for f in own if f in index] for w, own in parts.items()}
-    kept = [(d, [i for w in s for i in ids[w]]) for d, bag in enumerate(bags) for s in bag]
-    doc_of = np.array([d for d, _ in kept], int)
-    words = np.array([i for _, s in kept for i in s], int)
-    sentence_of = np.repeat(np.arange(len(kept)), [len(s) for _, s in kept])
+    del with_feature, toxic_feature, texts_with, toxic_with
+    own = [[index[f] for f in features(w) if f in index] for w in number]
+    many = np.array([len(o) for o in own], int)
+    first = np.cumsum(many) - many
+    flat = np.array([i for o in own for i in o], int)
+    doc_of, word_of = np.array(doc_of), np.array(word_of)
+    count = len(doc_of)
+    kept = many[word_of]
+    sentence_of = np.repeat(np.repeat(np.arange(count), np.array(sizes)), kept)
+    words = flat[np.repeat(first[word_of] - np.cumsum(kept) + kept, kept) + np.arange(kept.sum())]
     weights = np.zeros(len(index) + 1)
     weights[-1] = -4.0
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     balance = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share)) / len(labels)
     for step in range(1, rounds + 1):
-        z = np.clip(np.bincount(sentence_of, weights[words], len(kept)) + weights[-1], -30, 30)
+        z = np.clip(np.bincount(sentence_of, weights[words], count) + weights[-1], -30, 30)
         s = np.minimum(1 / (1 + np.exp(-z)), 1 - 1e-9)
         p = np.clip(-np.expm1(np.bincount(doc_of, np.log1p(-s), len(labels))), 1e-9, 1)
         blame = (balance * (p - labels) / p)[doc_of] * s
