@@ -20,7 +20,7 @@ from social_lake.llm.texts import with_text_columns
 
 TOKENS = re.compile(r"[^\W_]+")
 SENTENCE_END = re.compile(r"[.!?\n]")
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 #: Word beginnings that count as features beside the whole word.
 STEMS = (4, 5)
 
