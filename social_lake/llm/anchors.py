@@ -15,6 +15,15 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+#: Powers for most texts, made once; longer texts make their own.
+FIRST_POWERS = {base: powers(base, 1 << 16) for base in (BASE, INVERSE)}
+
+
+def powers_for(base: int, n: int) -> np.ndarray:
+    ready = FIRST_POWERS[base]
+    return ready[:n] if n <= len(ready) else powers(base, n)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ x >> np.uint64(32)
@@ -25,8 +34,8 @@ class RollingHash:
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=self.sums[1:])
-        self.back = powers(INVERSE, len(data) + 1)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers_for(BASE, len(data)), out=self.sums[1:])
+        self.back = powers_for(INVERSE, len(data) + 1)
 
     def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])

@@ -30,8 +30,11 @@ ANCHOR = 20
 SIDE = WIDTH - ANCHOR
 #: A string of WIDTH bytes holds all of an anchor's left or right half: HALF bytes with the anchor.
 HALF = (WIDTH + ANCHOR) // 2
+#: Cuts with the same half show it as one byte that UTF-8 never has; a string of WIDTH bytes then has SHORT.
+HALF_MARK = b"\xff"
+SHORT = WIDTH - HALF + 1
 STRETCH = 1 << 20
-CONTEXTS_AT_ONCE = 40_000
+CONTEXTS_AT_ONCE = 80_000
 
 
 def text_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,22 +123,21 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for doc, text, asked in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "asked"))):
                 data = text.encode()
                 for at in asked:
-                    # Strings that hold the left half end by its right neighbour's end, and the other way round.
-                    for side, half, low, high in ((b"<", at + ANCHOR - HALF, at - SIDE, at + HALF),
-                                                  (b">", at, at + ANCHOR - HALF, at + WIDTH)):
+                    for side, half in ((b"<", at + ANCHOR - HALF), (b">", at)):
                         shared = data[max(0, half):half + HALF]
                         if len(shared) == HALF:
+                            low = max(0, half + HALF - WIDTH)
                             keys.append(int.from_bytes(hashlib.blake2b(side + shared, digest_size=8).digest(), "little", signed=True))
                             ids.append(doc)
-                            starts.append(max(0, low))
-                            cuts.append(data[max(0, low):high])
+                            starts.append(low)
+                            cuts.append(data[low:half] + HALF_MARK + data[half + HALF:half + WIDTH])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(cuts, pa.binary())],
                 ["half", "doc_id", "start", "cut"])
 
 
 def repeated_strings(half: np.ndarray, doc: np.ndarray, cuts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, first, end) of stretches whose strings of WIDTH bytes also start in a smaller document of the same half."""
+    """(row, first, end) of stretches whose strings of SHORT bytes also start in a smaller document of the same half."""
     lengths = np.array([len(c) + 1 for c in cuts])
     # Bytes are shifted by one so that 0 can end every text.
     symbols = np.frombuffer(b"\0".join(cuts) + b"\0", np.uint8).astype(np.int16) + 1
@@ -143,8 +145,8 @@ def repeated_strings(half: np.ndarray, doc: np.ndarray, cuts: list[bytes]) -> tu
     symbols[starts + lengths - 1] = 0
     row = np.repeat(np.arange(len(cuts)), lengths)
     order = suffix_order(symbols, half[row])
-    whole = order[order - starts[row[order]] + WIDTH < lengths[row[order]]]
-    strings = np.lib.stride_tricks.sliding_window_view(symbols, WIDTH)
+    whole = order[order - starts[row[order]] + SHORT < lengths[row[order]]]
+    strings = np.lib.stride_tricks.sliding_window_view(symbols, SHORT)
     new = np.ones(len(whole), bool)
     for i in range(1, len(whole), 100_000):
         now, previous = whole[i:i + 100_000], whole[i - 1:i - 1 + len(whole[i:i + 100_000])]
@@ -155,7 +157,7 @@ def repeated_strings(half: np.ndarray, doc: np.ndarray, cuts: list[bytes]) -> tu
     edge = np.flatnonzero(np.append(True, (found[1:] != found[:-1] + 1) | (row[found[1:]] != row[found[:-1]]))[:len(found)])
     lasts = np.append(edge[1:], len(found)) - 1
     rows = row[found[edge]]
-    return rows, found[edge] - starts[rows], found[lasts[:len(edge)]] - starts[rows] + WIDTH
+    return rows, found[edge] - starts[rows], found[lasts[:len(edge)]] - starts[rows] + SHORT
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +186,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = doc[own] == np.repeat(owner[first_of], times)
             found.append((own[kept], np.repeat(first, times)[kept], np.repeat(end, times)[kept]))
         rows, first, end = (np.concatenate(x) for x in zip(*found))
-        whole = end - first >= WIDTH
-        rows, first, end = rows[whole], first[whole], end[whole]
+        whole = end - first >= SHORT
+        # Every such stretch holds the mark, which stands for HALF bytes.
+        rows, first, end = rows[whole], first[whole], end[whole] + HALF - 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc[rows]), pa.array((start[rows] + first).astype(np.int32)), pa.array((start[rows] + end).astype(np.int32))],
             ["doc_id", "start", "end"])
