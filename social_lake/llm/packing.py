@@ -203,8 +203,8 @@ def packing_plan(counts: np.ndarray) -> list[tuple[int, int, int, int, int, int]
 def pack(lengths: DataFrame, limit: int, row_id: list[str]) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of 1 to ``limit``.
 
-    Offsets are gapless within a sequence. An empty table gives an empty
-    result; columns of ``lengths`` with these two names are replaced.
+    Offsets are gapless within a sequence. A piece that the plan does not seat
+    is an error, never a lost row. An empty table gives an empty result; columns of ``lengths`` with these two names are replaced.
     """
     rows = written(lengths.drop("sequence_id", "offset"), "pieces")
     counts = np.zeros(limit + 1, int)
@@ -215,10 +215,11 @@ def pack(lengths: DataFrame, limit: int, row_id: list[str]) -> DataFrame:
         F.col("length").alias("_length"), "first", "last", "sequence", "repeats", "place")
     numbered = number_within(rows, "length", [F.col(c) for c in row_id], "_number", int(counts.sum()))
     seat = F.col("_number") - F.col("first")
+    unplaced = F.raise_error(F.lit("a piece has no place in the packing plan")).cast("long")
     return numbered.join(
         places, (F.col("length") == F.col("_length")) & (F.col("_number") >= F.col("first"))
-        & (F.col("_number") < F.col("last"))
+        & (F.col("_number") < F.col("last")), "left"
     ).withColumns({
-        "sequence_id": F.col("sequence") + seat % F.col("repeats"),
+        "sequence_id": F.coalesce(F.col("sequence") + seat % F.col("repeats"), unplaced),
         "offset": F.col("place") + F.floor(seat / F.col("repeats")) * F.col("length"),
     }).drop("_length", "first", "last", "sequence", "repeats", "place", "_number")
