@@ -5,7 +5,7 @@ string's own bytes, so equal strings have equal anchors at equal places. Only
 anchors with their surroundings are exchanged. Surroundings that are equal as
 a whole settle their documents at once; different ones with the same anchor
 and a common half meet in one task, where a suffix array groups their equal
-strings.
+strings. Equal surroundings and halves are known by 64-bit hashes.
 """
 
 from __future__ import annotations
