@@ -143,6 +143,11 @@ def collection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.collection_summary(responses, R.parse_responses(responses))
 
 
+def unanswered_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request batches to send again: those that no response has answered."""
+    return R.unanswered_batches(plan_request_batches(spark, tables_dir), _responses(spark, tables_dir))
+
+
 def run_batch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.run_batch_latency(_responses(spark, tables_dir), _table(spark, tables_dir, "url_submissions"))
 
