@@ -62,3 +62,40 @@ def test_growth_spans_the_first_and_last_snapshot(spark):
     history = A.rescrape_history(profiles, posts)
     assert ("profile", "youtube", "p", 4, "f1", "f3", 30, 75) in values(history)
     assert values(A.profile_growth_ranking(history, 2)) == {("youtube", 1, "o", 45), ("youtube", 2, "p", 45)}
+
+
+def test_engagement_rates_count_nulls_as_zero_and_need_views(spark):
+    videos = spark.createDataFrame([
+        ("tiktok", "a", 10, 1, None, 4), ("tiktok", "b", 0, 1, 1, 1), ("tiktok", "c", None, 1, 1, 1), ("tiktok", " ", 10, 1, 1, 1),
+    ], "platform STRING, video_id STRING, views_total BIGINT, likes_total BIGINT, comments_total BIGINT, shares_total BIGINT")
+    assert values(A.video_engagement_rates(videos)) == {("tiktok", "a", 10, 0.5)}
+
+
+def test_sponsored_share_keeps_unknown_flags_apart(spark):
+    schema = "platform STRING, date_posted TIMESTAMP, is_sponsored BOOLEAN"
+    posts = spark.createDataFrame([
+        ("facebook", EVE, True), ("facebook", NEXT, False), ("facebook", NEXT, None), ("facebook", ts("2026-03-31 23:59:59"), None),
+        ("facebook", ts("2026-04-01 00:00:00"), True), ("facebook", None, True),
+    ], schema)
+    videos = spark.createDataFrame([("facebook", EVE, False)], schema)
+    assert values(A.sponsored_share(posts, videos)) == {
+        ("posts", "facebook", date(2026, 3, 1), 4, 1, 2, 0.25), ("posts", "facebook", date(2026, 4, 1), 1, 1, 0, 1.0),
+        ("videos", "facebook", date(2026, 3, 1), 1, 0, 0, 0.0)}
+
+
+def test_repeated_comments_need_three_named_authors(spark):
+    comments = spark.createDataFrame([
+        ("reddit", "Buy  now", "a"), ("reddit", " buy now\n", "b"), ("reddit", "BUY NOW", "c"), ("reddit", "buy now", "c"),
+        ("reddit", "nice", "a"), ("reddit", "nice", "b"), ("reddit", "nice", None), ("youtube", "nice", "c"),
+        ("reddit", " ", "a"), ("reddit", " ", "b"), ("reddit", " ", "c"),
+    ], "platform STRING, comment_text STRING, author_name STRING")
+    assert values(A.duplicate_comment_texts(comments)) == {("reddit", "buy now", 3, 4)}
+
+
+def test_handles_match_across_platforms_without_sign_and_case(spark):
+    profiles = spark.createDataFrame([
+        ("youtube", "@Ann", None, 70), ("tiktok", " ann ", 50, None), ("tiktok", "ann", 60, None),
+        ("tiktok", "bo", 1, None), ("tiktok", "@bo", 2, None), ("tiktok", "@", 1, None), ("youtube", "@", 1, None),
+    ], "platform STRING, profile_handle STRING, followers_total BIGINT, subscribers_total BIGINT")
+    got = A.cross_platform_handles(profiles).collect()
+    assert [(r.handle, r.platforms, r.max_followers) for r in got] == [("ann", ["tiktok", "youtube"], 70)]
