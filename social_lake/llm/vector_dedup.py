@@ -1,11 +1,8 @@
-"""Near-duplicate vectors by a pigeonhole join over subspaces.
-
-Vectors are scaled to length one, rotated at random and split into blocks of
-few dimensions. If two are close, their squared distance in some block is at
-most that block's proportional share of the whole. Each block is joined on
-cells of its space: a vector is posted to its own cell and to the neighbours
-across its nearest cell walls. Rows that meet within the block's share are
-compared exactly in all dimensions.
+"""Near-duplicate vectors by an exact comparison of all pairs.
+
+Vectors are dealt into stripes, and each pair of stripes is one group of rows
+whose cosines are one matrix product. Vectors spread evenly over many
+dimensions leave an exact index nothing to skip, so none is used.
 """
 
 from __future__ import annotations
@@ -22,17 +19,12 @@ from social_lake.llm.groups import group_bounds, whole_groups
 from social_lake.llm.storage import written
 from social_lake.llm.vectors import comparable, dimension, matrix
 
-BLOCKS = 4
-#: Walls of a cell across which a vector is also posted.
-WALLS = 3
-ROWS_PER_CELL = 32
-#: Rows of a cell compared in one task; fuller cells are split into pairs of stripes.
-STRIPE_ROWS = 4096
-
-
-def rotation(width: int) -> np.ndarray:
-    """A random rotation, the same one for every run."""
-    return np.linalg.qr(np.random.default_rng(width).normal(size=(width, width)))[0]
+#: Rows of a stripe at most. Smaller tables have up to FEW_STRIPES of them, so that several tasks share the work.
+STRIPE_ROWS = 65_536
+FEW_STRIPES = 8
+FEW_ROWS = 2048
+#: Cosines held at a time.
+COSINES_AT_ONCE = 1 << 22
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -40,63 +32,6 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled**2).sum(1, keepdims=True))
 
 
-def cells(rotated: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per vector and block: the cell, and a mask of its nearest walls (one bit per coordinate's sign)."""
-    own, walls = [], []
-    for part in np.array_split(rotated, min(BLOCKS, rotated.shape[1]), axis=1):
-        part = part[:, :bits]
-        weight = 1 << np.arange(part.shape[1])
-        own.append((part > 0) @ weight)
-        near = np.argsort(np.abs(part), axis=1, kind="stable")[:, :WALLS]
-        walls.append(weight[near].sum(1))
-    return np.stack(own, 1), np.stack(walls, 1)
-
-
-def subsets(mask: int) -> list[int]:
-    out, part = [0], mask
-    while part:
-        out.append(part)
-        part = part - 1 & mask
-    return out
-
-
-def linked_rows(block: int, cell: int, other_stripe: bool, stripes: np.ndarray, vectors: np.ndarray, bits: int,
-                turn: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs of one cell with a cosine of at least ``least``, each pair only in the first place it meets.
-
-    Two vectors meet in all cells that differ from theirs only by near walls.
-    The one with no bit set at walls near to both counts, in the first block
-    whose distance keeps within its share.
-    """
-    full = unit(vectors)
-    rotated = full @ turn
-    own, walls = cells(rotated, bits)
-    parts = np.array_split(rotated, own.shape[1], axis=1)
-    budget = 2 - 2 * least
-    share = [budget * p.shape[1] / rotated.shape[1] + 1e-9 for p in parts]
-    here = parts[block]
-    norms = (here**2).sum(1)
-    left, right = [], []
-    for start in range(0, len(here), 1024):
-        far = norms[start:start + 1024, None] + norms - 2 * here[start:start + 1024] @ here.T
-        i, j = np.nonzero(far <= share[block] + 1e-9)
-        ahead = i + start < j
-        left.append(i[ahead] + start)
-        right.append(j[ahead])
-    i, j = np.concatenate(left), np.concatenate(right)
-    if other_stripe:
-        i, j = (x[stripes[i] != stripes[j]] for x in (i, j))
-    ok = ((cell & walls[i, block] & walls[j, block]) == 0) & ((full[i] * full[j]).sum(1) >= least)
-    i, j = i[ok], j[ok]
-    earlier = np.zeros(len(i), bool)
-    for b in range(block + 1):
-        close = ((parts[b][i] - parts[b][j]) ** 2).sum(1) <= share[b]
-        if b == block:
-            return i[close & ~earlier], j[close & ~earlier]
-        earlier |= close & (((own[i, b] ^ own[j, b]) & ~(walls[i, b] | walls[j, b])) == 0)
-    raise AssertionError("block out of range")
-
-
 def smallest_reached(nodes: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """For each row the smallest node it is connected to by the pairs (i, j)."""
     label = nodes.copy()
@@ -108,17 +43,41 @@ def smallest_reached(nodes: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndar
             return label
 
 
+def linked_rows(vectors: np.ndarray, copies: np.ndarray, stripe: np.ndarray, across: bool,
+                least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the copies linked to it and the first row of its component.
+
+    Pairs have a cosine of at least ``least``. ``across`` compares only rows
+    of different stripes.
+    """
+    full = unit(vectors)
+    rows = np.arange(len(full))
+    left, right = (rows[stripe == stripe[0]], rows[stripe != stripe[0]]) if across else (rows, rows)
+    others = full[right].T
+    links, first = np.zeros(len(full), np.int64), rows
+    step = max(1, COSINES_AT_ONCE // max(1, len(right)))
+    for start in range(0, len(left), step):
+        i, j = np.nonzero(full[left[start:start + step]] @ others >= least)
+        i, j = left[i + start], right[j]
+        if not across:
+            i, j = i[i < j], j[i < j]
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
+        a, b = first[i], first[j]
+        if (a != b).any():
+            first = smallest_reached(rows, a[a != b], b[a != b])[first]
+    return links, first
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, vec_id: str = "vec_id",
                            vector: str = "embedding") -> DataFrame:
     """One row per vector: (vec_id, n_links, component_id, kept).
 
-    ``n_links`` counts the other vectors with a cosine of at least ``least``
-    that were found, ``component_id`` is the smallest id reachable by links,
-    and ``kept`` marks the row with that id. Equal vectors are compared once,
-    whatever their number. Vectors that are null, zero, not finite or of an
-    unusual length link with nothing. Cells are sized to the table, and pairs
-    near the threshold are found with a probability of over 0.9, closer ones
-    almost surely.
+    ``n_links`` counts the other vectors with a cosine of at least ``least``,
+    ``component_id`` is the smallest id reachable by links, and ``kept`` marks
+    the row with that id. Equal vectors are compared once, whatever their
+    number. Vectors that are null, zero, not finite or of an unusual length
+    link with nothing. The work grows with the square of the distinct vectors.
     """
     spark = vectors.sparkSession
     prepared = vectors.select(
@@ -130,51 +89,28 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, vec_id: str =
     distinct = written(valid.where(F.size("vector") == width).groupBy("h1", "h2").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct-vectors")
     total = distinct.count()
-    bits = int(np.clip(round(np.log2(max(total, 1) / ROWS_PER_CELL)), 1, 16))
-    turn = rotation(width) if width else None
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, walls = cells(unit(matrix(batch.column("vector"), width)) @ turn, bits)
-            rows, keys = [], []
-            for (row, b), cell in np.ndenumerate(own):
-                for change in subsets(int(walls[row, b])):
-                    rows.append(row)
-                    keys.append(b << 32 | int(cell) ^ change)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column("node").take(pa.array(rows, pa.int64()))],
-                                             ["cell", "node"])
+    stripes = max(1, min(FEW_STRIPES, -(-total // FEW_ROWS)), -(-total // STRIPE_ROWS))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "task"):
-            columns = {c: table.column(c).to_numpy() for c in ("task", "cell", "node", "copies", "stripe", "pair")}
+        for table in whole_groups(batches, "task", STRIPE_ROWS):
+            columns = {c: table.column(c).to_numpy() for c in ("task", "node", "copies", "stripe", "across")}
             bounds = group_bounds(columns["task"])
             for start, end in zip(bounds, bounds[1:]):
-                if end - start < 2:
-                    continue
                 g = {c: v[start:end] for c, v in columns.items()}
                 data = matrix(table.column("vector").slice(start, end - start), width)
-                i, j = linked_rows(int(g["cell"][0]) >> 32, int(g["cell"][0]) & 0xFFFFFFFF, bool(g["pair"][0]),
-                                   g["stripe"], data, bits, turn, least)
-                if not len(i):
-                    continue
-                links = np.bincount(i, g["copies"][j], len(data)) + np.bincount(j, g["copies"][i], len(data))
+                links, first = linked_rows(data, g["copies"], g["stripe"], bool(g["across"][0]), least)
                 some = np.flatnonzero(links)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(g["node"][some]), pa.array(smallest_reached(g["node"], i, j)[some]),
-                    pa.array(links[some].astype(np.int64))], ["node", "reached", "links"])
-
-    posts = distinct.select("node", "vector").mapInArrow(post, "cell long, node long") if total else \
-        spark.createDataFrame([], "cell long, node long")
-    posts = written(posts, "cells")
-    full = posts.groupBy("cell").count().where(F.col("count") > STRIPE_ROWS).select(
-        "cell", F.ceil(F.col("count") / STRIPE_ROWS).cast("int").alias("stripes"))
-    # A full cell becomes one task for every pair of its stripes; each row goes to the tasks of its stripe.
-    striped = posts.join(full, "cell", "left").withColumn(
-        "stripe", F.pmod(F.xxhash64("node"), F.coalesce("stripes", F.lit(1))).cast("int"))
-    tasks = striped.withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("stripes", F.lit(1)) - 1))).select(
-        "cell", "node", "stripe", (F.col("stripe") != F.col("other")).cast("int").alias("pair"),
-        F.xxhash64("cell", F.least("stripe", "other"), F.greatest("stripe", "other")).alias("task"))
-    met = tasks.join(distinct.select("node", "copies", "vector"), "node").repartition("task").sortWithinPartitions(
+                    pa.array(g["node"][some]), pa.array(g["node"][first[some]]), pa.array(links[some])],
+                    ["node", "reached", "links"])
+
+    # Each row goes to the tasks that compare its stripe with itself and with every other one.
+    tasks = distinct.select("node", "copies", "vector", F.pmod(F.xxhash64("node"), F.lit(stripes)).alias("stripe")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1)))).select(
+        "node", "copies", "vector", "stripe", (F.col("stripe") != F.col("other")).cast("int").alias("across"),
+        (F.least("stripe", "other") * stripes + F.greatest("stripe", "other")).alias("task"))
+    # A given number of partitions stays as it is; few bytes hold much work here.
+    met = tasks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "task").sortWithinPartitions(
         "task").mapInArrow(link, "node long, reached long, links long")
     met = written(met, "vector-links")
     groups = components(met, "node", "reached")
