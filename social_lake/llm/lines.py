@@ -1,115 +1,101 @@
 """Removal of multi-line passages that repeat across a corpus.
 
-Texts are cut into chunks of lines at places chosen by a rolling hash over the
-hashes of neighbouring lines. The same passage is therefore cut at the same
-places wherever it stands, whatever comes before it.
+A passage is long enough to be removed if it has two lines and a least number
+of bytes. From every line the shortest such passage that starts there is
+compared, and the shortest that ends there. Together these cover every line of
+any longer passage and never reach beyond it.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from social_lake.llm.texts import pieces
 
-SCRAMBLE, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
+def shortest_passages(data: bytes, least_bytes: int) -> list[tuple[int, int, bytes]]:
+    """(first line, last line, digest) of the shortest passages from and up to every line, in order."""
+    breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == 10)
+    if not len(breaks) or len(data) < least_bytes:
+        return []
+    starts, ends = np.append(0, breaks + 1), np.append(breaks, len(data))
+    line, n = np.arange(len(starts)), len(starts)
+    last = np.maximum(np.searchsorted(ends, starts + least_bytes), line + 1)
+    first = np.minimum(np.searchsorted(starts, ends - least_bytes, "right") - 1, line - 1)
+    found = np.unique(np.concatenate([(line * n + last)[last < n], (first * n + line)[first >= 0]]))
+    first, last = found // n, found % n
+    return [(i, j, hashlib.blake2b(data[a:b], digest_size=16).digest())
+            for i, j, a, b in zip(first.tolist(), last.tolist(), starts[first].tolist(), ends[last].tolist())]
 
-def line_chunks(lines: list[str], every: int = 2) -> Iterator[tuple[int, int]]:
-    """(start, end) of chunks of at least two lines, but for a last one.
 
-    A chunk may end after any line where the rolling hash of that line and the
-    one before it falls into one of ``every`` classes.
-    """
-    start, rolling = 0, 0
-    for i, line in enumerate(lines):
-        rolling = ((rolling & 0xFFFFFFFF) << 32 | xxhash.xxh32_intdigest(line)) & MASK
-        if i > start and (rolling * SCRAMBLE & MASK) >> 40 & 0xFFFF < 0x10000 // every:
-            yield start, i + 1
-            start = i + 1
-    if start < len(lines):
-        yield start, len(lines)
-
-
-def shared_form(lines: list[str], least_bytes: int) -> bytes | None:
-    """The bytes by which a chunk is compared, null if it is one line or short."""
-    if len(lines) < 2:
-        return None
-    form = "\n".join(lines).encode()
-    return form if len(form) >= least_bytes else None
-
-
-def _chunk_rows(docs: DataFrame, least_bytes: int, with_form: bool) -> DataFrame:
-    """(doc_id, digest[, form]) of every chunk that may be removed."""
+def _passage_rows(docs: DataFrame, least_bytes: int) -> DataFrame:
+    """(doc_id, digest) of every shortest passage."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text"):
-                ids, digests, forms = [], [], []
+                ids, digests = [], []
                 for key, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    lines = text.split("\n")
-                    for start, end in line_chunks(lines):
-                        if form := shared_form(lines[start:end], least_bytes):
-                            ids.append(key)
-                            digests.append(xxhash.xxh64_intdigest(form) - (1 << 63))
-                            forms.append(form)
-                columns = {"doc_id": pa.array(ids, pa.int64()), "digest": pa.array(digests, pa.int64())}
-                yield pa.RecordBatch.from_pydict(columns | {"form": pa.array(forms, pa.binary())} if with_form else columns)
+                    found = {digest for _, _, digest in shortest_passages(text.encode(), least_bytes)}
+                    ids += [key] * len(found)
+                    digests += found
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(digests, pa.binary())], ["doc_id", "digest"])
 
-    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        run, "doc_id long, digest long" + ", form binary" * with_form)
+    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(run, "doc_id long, digest binary")
 
 
-def remove_repeated_lines(docs: DataFrame, least_bytes: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the multi-line chunks that a document with a smaller id also has.
+def repeated_lines(data: bytes, least_bytes: int, others: set[bytes]) -> set[int]:
+    """Lines in passages of ``others``, or in passages that stand further up in the same text."""
+    gone, ends = set(), {}
+    for first, last, digest in shortest_passages(data, least_bytes):
+        if digest in others or first > ends.setdefault(digest, last):
+            gone.update(range(first, last + 1))
+    return gone
 
-    Adds ``n_lines`` and ``n_removed_lines``. The first document keeps a
-    passage, once. Chunks are compared byte by byte, and those of one line or
-    fewer than ``least_bytes`` bytes are always kept. Rows with a null id or
-    text stay as they are and have null counts; all other columns pass
-    through, but for old ones with the names of the two counts.
+
+def remove_repeated_lines(docs: DataFrame, least_bytes: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the multi-line passages that a document with a smaller id also has.
+
+    Adds ``n_lines`` and ``n_removed_lines``. A passage has at least two lines
+    and ``least_bytes`` bytes, with the line breaks between them. The first
+    document keeps it, once. Passages are judged on the input and known by
+    128-bit cryptographic digests. Rows with a null id or text stay as they
+    are, and a null text has null counts; all other columns pass through, but
+    for old ones with the names of the two counts.
     """
     ids = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    # Grouping by the bytes compares them; a digest that stands for several texts removes nothing.
-    owners = _chunk_rows(ids, least_bytes, True).groupBy("digest", "form").agg(
-        F.min("doc_id").alias("owner"), F.count("*").alias("n")).groupBy("digest").agg(
-        F.count("*").alias("texts"), F.min("owner").alias("owner"), F.sum("n").alias("n")).where("texts = 1 AND n > 1")
-    repeats = _chunk_rows(ids, least_bytes, False).join(owners.select("digest", "owner"), "digest").groupBy("doc_id").agg(
-        F.collect_set(F.when(F.col("doc_id") > F.col("owner"), F.col("digest"))).alias("_others"),
-        F.collect_set(F.when(F.col("doc_id") == F.col("owner"), F.col("digest"))).alias("_own"))
+    owners = _passage_rows(ids, least_bytes).groupBy("digest").agg(
+        F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest")).where("latest > owner")
+    repeats = _passage_rows(ids, least_bytes).join(owners.select("digest", "owner"), "digest").where(
+        "doc_id > owner").groupBy("doc_id").agg(F.collect_set("digest").alias("_others"))
     marked = docs.join(repeats.withColumnRenamed("doc_id", "_id"), F.col(doc_id).cast("long") == F.col("_id"), "left")
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "_text"):
                 texts, totals, removed = [], [], []
-                for value, others, own in zip(*(part.column(c).to_pylist() for c in ("_text", "_others", "_own"))):
-                    if value is None or others is None:
-                        texts.append(value)
-                        totals.append(None if value is None else value.count("\n") + 1)
-                        removed.append(None if value is None else 0)
+                for has_id, value, others in zip(*(part.column(c).to_pylist() for c in ("_has_id", "_text", "_others"))):
+                    if value is None:
+                        texts.append(None)
+                        totals.append(None)
+                        removed.append(None)
                         continue
-                    lines, kept, gone, seen = value.split("\n"), [], set(others), set(own)
-                    for start, end in line_chunks(lines):
-                        form = shared_form(lines[start:end], least_bytes)
-                        digest = xxhash.xxh64_intdigest(form) - (1 << 63) if form else None
-                        if digest in gone:
-                            continue
-                        if digest in seen:
-                            gone.add(digest)
-                        kept += lines[start:end]
-                    texts.append("\n".join(kept))
+                    gone = repeated_lines(value.encode(), least_bytes, set(others or ())) if has_id else ()
+                    lines = value.split("\n")
+                    texts.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else value)
                     totals.append(len(lines))
-                    removed.append(len(lines) - len(kept))
-                columns = [c for c in part.schema.names if c not in ("_text", "_others", "_own")]
+                    removed.append(len(gone))
+                columns = [c for c in part.schema.names if c not in ("_has_id", "_text", "_others")]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in columns), pa.array(texts, pa.string()), pa.array(totals, pa.int32()),
                      pa.array(removed, pa.int32())], [*columns, text, "n_lines", "n_removed_lines"])
 
     rest = [c for c in docs.columns if c not in (text, "n_lines", "n_removed_lines")]
     out = docs.select(*rest, text).schema.add("n_lines", "integer").add("n_removed_lines", "integer")
-    return marked.select(*rest, F.col(text).alias("_text"), "_others", "_own").mapInArrow(trim, out).select(
+    return marked.select(*rest, F.col(doc_id).cast("long").isNotNull().alias("_has_id"), F.col(text).alias("_text"), "_others").mapInArrow(trim, out).select(
         *(c for c in docs.columns if c not in ("n_lines", "n_removed_lines")), "n_lines", "n_removed_lines")
