@@ -80,6 +80,7 @@ def _settle_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """
     names = ["anchor", "around", "doc_id", "at"]
     last = held = None  # the first document of the latest surroundings; its rows, not yet known to have company
+    mixed_anchor = None  # the latest anchor, once it has several surroundings
 
     def table(columns: list[np.ndarray], asks: bool) -> pa.RecordBatch:
         anchor = pa.array(columns[0]) if asks else pa.nulls(len(columns[0]), pa.int64())
@@ -107,11 +108,15 @@ def _settle_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         bounds = group_bounds(a)
         mixed = np.array([s[i] != s[j - 1] for i, j in zip(bounds, bounds[1:])], bool) if len(a) else np.zeros(0, bool)
         asked = np.repeat(mixed, np.diff(bounds))
+        if mixed_anchor is not None:
+            asked |= a == mixed_anchor
         waits = (a == anchor[-1]) & ~asked
         yield table([c[asked] for c in own], True)
         held = [c[waits] for c in own]
-        if asked.any() and a[-1] == anchor[-1] and asked[-1]:
-            held = [c[-1:] for c in own]  # asked about twice, which does no harm, so that later rows see company
+        if (asked & (a == anchor[-1])).any():
+            mixed_anchor = anchor[-1]
+        elif mixed_anchor != anchor[-1]:
+            mixed_anchor = None
         last = (anchor[-1], around[-1], owner[-1])
 
 
