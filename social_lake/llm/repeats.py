@@ -5,7 +5,9 @@ string's own bytes, so equal strings have equal anchors at equal places. Only
 anchors with their surroundings are exchanged. Surroundings that are equal as
 a whole settle their documents at once; different ones with the same anchor
 and a common half meet in one task, where a suffix array groups their equal
-strings. Equal surroundings and halves are known by 64-bit hashes.
+strings. Equal surroundings and halves are known by 64-bit hashes. Anchors at
+very many places would overfill a task; the strings around them are dealt out
+one by one instead.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ HALF_MARK = b"\xff"
 SHORT = WIDTH - HALF + 1
 STRETCH = 1 << 20
 CONTEXTS_AT_ONCE = 80_000
+#: Places of an anchor whose surroundings one task may sort.
+MOST_PLACES = 40_000
 
 
 def text_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,6 +145,22 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["half", "doc_id", "start", "cut"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest and start of every string of WIDTH bytes that holds half of an asked anchor's surroundings."""
+    for batch in batches:
+        for part in pieces(batch, "text"):
+            ids, starts, digests = [], [], []
+            for doc, text, asked in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "asked"))):
+                data = text.encode()
+                own = {start for at in asked for start in range(max(0, at - SIDE), min(at, len(data) - WIDTH) + 1)}
+                ids += [doc] * len(own)
+                starts += own
+                digests += [hashlib.blake2b(data[start:start + WIDTH], digest_size=16).digest() for start in own]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(digests, pa.binary())],
+                ["doc_id", "start", "digest"])
+
+
 def repeated_strings(half: np.ndarray, doc: np.ndarray, cuts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, first, end) of stretches whose strings of SHORT bytes also start in a smaller document of the same half."""
     lengths = np.array([len(c) + 1 for c in cuts])
@@ -215,13 +235,29 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     posts = whole.mapInArrow(_post_anchors, "anchor long, around long, doc_id long, at int")
     settled = written(posts.repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id").mapInArrow(
         _settle_equal, "anchor long, doc_id long, at int"), "anchors")
-    asked = settled.where("anchor IS NOT NULL").groupBy("doc_id").agg(F.collect_set("at").alias("asked"))
-    cuts = whole.join(asked, "doc_id").mapInArrow(_surroundings, "half long, doc_id long, start int, cut binary")
+    places = settled.where("anchor IS NOT NULL")
+    crowded = written(places.groupBy("anchor").count().where(F.col("count") > MOST_PLACES).select("anchor"), "crowded-anchors")
+    some_crowded = not crowded.isEmpty()
+
+    def with_asked(places: DataFrame) -> DataFrame:
+        return whole.join(places.groupBy("doc_id").agg(F.collect_set("at").alias("asked")), "doc_id")
+
+    # At most one anchor in MOST_PLACES rows is crowded, so they fit every task.
+    calm = places.join(F.broadcast(crowded), "anchor", "left_anti") if some_crowded else places
+    cuts = with_asked(calm).mapInArrow(_surroundings, "half long, doc_id long, start int, cut binary")
     partly = cuts.repartition("half").sortWithinPartitions("half", "cut", "doc_id").mapInArrow(
         _compare, "doc_id long, start int, end int")
     equal = settled.where("anchor IS NULL").select(
         "doc_id", F.greatest(F.col("at") - SIDE, F.lit(0)).alias("start"), (F.col("at") + WIDTH).alias("end"))
-    spans = equal.unionByName(partly).groupBy(F.col("doc_id").alias("_id")).agg(
+    found = equal.unionByName(partly)
+    if some_crowded:
+        strings = with_asked(places.join(F.broadcast(crowded), "anchor", "left_semi")).mapInArrow(
+            _strings, "doc_id long, start int, digest binary")
+        owners = strings.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest")).where(
+            "latest > owner").select("digest", "owner")
+        found = found.unionByName(strings.join(owners, "digest").where("doc_id > owner").select(
+            "doc_id", "start", (F.col("start") + WIDTH).alias("end")))
+    spans = found.groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set(F.struct("start", "end")).alias("_spans"))
     rest = [c for c in docs.columns if c not in (text, *added)]
     names = [*rest, text, *added]
