@@ -28,7 +28,7 @@ from social_lake.llm.texts import pieces
 
 PLACES = "length long, first long, last long, sequence long, repeats long, place long"
 CACHED_WORDS = 400_000
-CLOSING = re.compile(rb"([a-z0-9])([.,])(?=\s|$)")
+CLOSING = re.compile(rb"([A-Za-z0-9])([.,])(?=\s|$)")
 
 
 class ChunkTokens:
@@ -52,7 +52,12 @@ class ChunkTokens:
     def words(self, text: str) -> list[bytes]:
         data = text.encode()
         # Spelled-out special tokens are case-sensitive and stay as they are.
-        return data.split() if b"<|" in data else CLOSING.sub(rb"\1 \2 ", data.lower()).split()
+        if b"<|" in data:
+            return data.split()
+        if data.isascii():
+            return CLOSING.sub(rb"\1 \2 ", data.lower()).split()
+        # The tokenizer composes characters before it lowers them, and some have only a small composed form.
+        return [w.lower() if w.isascii() else w for w in CLOSING.sub(rb"\1 \2 ", data).split()]
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of every text."""
