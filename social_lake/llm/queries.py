@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from social_lake.llm import (
-    bpe, lines, packing, permutation_index, repeats, sharding, simhash, toxicity, url_rules,
+    bpe, inner_products, lines, packing, permutation_index, repeats, sharding, simhash, toxicity, url_rules,
     vector_dedup,
 )
 from social_lake.sources.tables import read_table
@@ -68,6 +68,12 @@ def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return permutation_index.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def search_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth id, in steps of 1/1024."""
+    return inner_products.largest_inner_products(
+        read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, scale=1024)
+
+
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector, at a cosine of 0.9."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
