@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from social_lake.llm import (
-    bpe, inner_products, lines, packing, permutation_index, repeats, sharding, simhash, toxicity, url_rules,
+    bpe, inner_products, lexical_search, lines, packing, permutation_index, repeats, sharding, simhash, toxicity, url_rules,
     vector_dedup,
 )
 from social_lake.sources.tables import read_table
@@ -74,6 +74,12 @@ def search_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, scale=1024)
 
 
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return lexical_search.search_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector, at a cosine of 0.9."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
