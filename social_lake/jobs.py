@@ -10,19 +10,25 @@ their output in a fresh run folder under the session's checkpoint folder.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from social_lake.operators import responses as R
 from social_lake.operators import routing
+from social_lake.operators.dispatch import ENTITIES
 from social_lake.operators.dispatch import bronze_dispatch as _dispatch
 from social_lake.operators.extract import entity_rows
 from social_lake.plans import analytics as A
 from social_lake.plans import graphs as G
 from social_lake.plans import refresh, silver
+from social_lake.plans.history import profile_history as _profile_history
+from social_lake.plans.lake import SilverLake, silver_stream, split_by_name_date
+from social_lake.plans.quality import coercion_losses as _coercion_losses
 from social_lake.plans.segments import profile_segments as _profile_segments
 from social_lake.plans.similarity import near_duplicate_comments as _near_duplicates
+from social_lake.schemas import ID_COLUMN
 from social_lake.session import configure, run_folder, table_path
 from social_lake.sources import bronze
 from social_lake.sources.sinks import write_landed_files
@@ -182,6 +188,18 @@ def rescrape_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.rescrape_history(entity_rows(docs, "profiles"), entity_rows(docs, "posts"))
 
 
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each profile's descriptive details, with the period in which it was valid."""
+    return _profile_history(entity_rows(bronze.parse_documents(_files(spark, tables_dir)), "profiles"))
+
+
+def coercion_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many collected values of each typed silver column are null once they are typed."""
+    parts = refresh.write_parts(_files(spark, tables_dir), run_folder(spark, "coercion-parts"))
+    return reduce(DataFrame.unionByName, [
+        _coercion_losses(silver.latest_rows(refresh.part_rows(parts, e), e), e) for e in ENTITIES])
+
+
 def profile_growth_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.profile_growth_ranking(rescrape_history(spark, tables_dir))
 
@@ -253,6 +271,14 @@ def bronze_to_silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.full_refresh(_files(spark, tables_dir), run_folder(spark, "refresh"), _run_ts())
 
 
+def refresh_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the silver tables from the JSON files in a folder, and tell what became of each file."""
+    configure(spark)
+    out = run_folder(spark, "landing-refresh")
+    refresh.full_refresh(bronze.read_landing_folder(spark, folder), out, _run_ts())
+    return refresh.refreshed_files(spark, out)
+
+
 def silver_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.csv_export(_files(spark, tables_dir), run_folder(spark, "csv"), _run_ts())
 
@@ -262,15 +288,29 @@ def silver_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 MERGE_CUT_DATE = "20260415"
 
 
+def _merged_lake(spark: SparkSession, tables_dir: str) -> SilverLake:
+    earlier, later = split_by_name_date(_files(spark, tables_dir), MERGE_CUT_DATE)
+    lake = SilverLake(spark, run_folder(spark, "lake"))
+    lake.merge(earlier, 0)
+    lake.merge(later, 1)
+    return lake
+
+
 def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = _files(spark, tables_dir)
-    earlier, later = refresh.split_by_name_date(files, MERGE_CUT_DATE)
-    lake = run_folder(spark, "lake")
-    refresh.merge_files(earlier, lake, batch_id=0)
-    refresh.merge_files(later, lake, batch_id=1)
-    # A replay of the later set lands in the same partition and changes nothing.
-    refresh.merge_files(later, lake, batch_id=1)
-    return refresh.lake_counts(spark, lake)
+    lake = _merged_lake(spark, tables_dir)
+    # A replay of the later set replaces it and changes nothing.
+    lake.merge(split_by_name_date(_files(spark, tables_dir), MERGE_CUT_DATE)[1], 1)
+    return lake.counts()
+
+
+def silver_lake_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row that a lake of two merged sets still stores once it is compacted."""
+    lake = _merged_lake(spark, tables_dir)
+    lake.compact()
+    lake.drop_superseded()
+    return reduce(DataFrame.unionByName, [
+        lake.read(entity).select(F.lit(entity).alias("entity"), "platform", F.col(key).alias("id"), "source_file")
+        for entity, key in ID_COLUMN.items()])
 
 
 def silver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,8 +318,9 @@ def silver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "silver-stream")
     landed = Q.read_stream(spark, table_path(tables_dir, "bronze_files"), "file_name STRING, body STRING")
     landed = landed.select(F.col("file_name").alias("source_file"), "body")
-    refresh.silver_stream(landed, f"{out}/lake", f"{out}/checkpoint").awaitTermination()
-    return refresh.lake_counts(spark, f"{out}/lake", with_errors=True)
+    lake = SilverLake(spark, f"{out}/lake")
+    silver_stream(landed, lake, f"{out}/checkpoint").awaitTermination()
+    return lake.counts(with_errors=True)
 
 
 def collect_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,16 +115,20 @@ def untyped_rows(docs: DataFrame, entity: str) -> DataFrame:
     Carries ``record_pos`` (and ``reply_pos`` for comments, -1 on a comment's own
     row) so that callers can order rows by (source_file, record_pos, reply_pos).
     """
-    schema = SILVER[entity]
-    files = entity_files(docs, entity)
-    recs = files.select(
+    records = entity_files(docs, entity).select(
         "source_file",
         "platform",
         "fail",
         F.posexplode(document_elements(F.col("doc"))).alias("record_pos", "record"),
     ).where(is_object(F.col("record")))
+    return record_rows(records, entity)
+
+
+def record_rows(records: DataFrame, entity: str) -> DataFrame:
+    """:func:`untyped_rows` from (source_file, platform, fail, record_pos, record) rows of the entity's files."""
+    schema = SILVER[entity]
     if entity != "comments":
-        kept = recs.where(_kept(F.col("fail"), F.col("record_pos"))).withColumn(
+        kept = records.where(_kept(F.col("fail"), F.col("record_pos"))).withColumn(
             "record_pos", F.col("record_pos").cast("bigint")
         )
         return N.entity_values(entity, kept, schema, carried(entity))
@@ -137,7 +141,7 @@ def untyped_rows(docs: DataFrame, entity: str) -> DataFrame:
         F.transform(replies, lambda y, j: F.struct(j.alias("reply_pos"), y.alias("item"))),
     )
     rows = (
-        recs.select("source_file", "platform", "fail", "record_pos", "record", F.explode(items).alias("it"))
+        records.select("source_file", "platform", "fail", "record_pos", "record", F.explode(items).alias("it"))
         .select(
             "source_file", "platform", "fail", "record_pos", "record",
             F.col("it.reply_pos").cast("bigint").alias("reply_pos"), F.col("it.item").alias("item"),
@@ -157,31 +161,63 @@ def parse_failure_reason(body: Column) -> Column:
     )
 
 
+def _outcomes() -> Column:
+    """Per entity: its platform by the file's name, and where its extractor breaks on the document.
+
+    Every parsed file is offered to the post extractor, which reads reactions
+    from any record. The other extractors only look at files named for them.
+    """
+    found = []
+    for entity in ENTITIES:
+        platform = platform_of(entity, F.col("source_file"))
+        offered = F.col("parsed") if entity == "posts" else F.col("parsed") & platform.isNotNull()
+        found.append(F.struct(
+            F.lit(entity).alias("entity"), platform.alias("platform"),
+            F.when(offered, failure_point(entity, platform, F.col("doc"))).alias("fail"),
+        ))
+    return F.array(*found)
+
+
+def _failures(outcomes: Column) -> Column:
+    """ARRAY<(stage, error)> of a file, from whether it parsed and its :func:`_outcomes`."""
+    unparsed = F.array(F.struct(F.lit("parse").alias("stage"), parse_failure_reason(F.col("body")).alias("error")))
+    broken = F.transform(F.filter(outcomes, lambda o: o["fail"].isNotNull()), lambda o: F.struct(
+        F.concat(F.lit("extract_"), o["entity"]).alias("stage"),
+        F.format_string("record %d: %s", o["fail"]["pos"], o["fail"]["reason"]).alias("error"),
+    ))
+    return F.when(~F.col("parsed"), unparsed).otherwise(broken)
+
+
 def error_ledger(docs: DataFrame) -> DataFrame:
     """(source_file, stage, error): one row per unparsable file, and one per file and
-    extractor whose records break it. Every parsed file is offered to the post
-    extractor, which reads reactions from any record."""
-    parse = docs.where(~F.col("parsed")).select(
-        "source_file", F.lit("parse").alias("stage"), parse_failure_reason(F.col("body")).alias("error")
-    )
-    parts = [parse]
-    for entity in ENTITIES:
-        if entity == "posts":
-            files = (
-                docs.where(F.col("parsed"))
-                .withColumn("platform", platform_of(entity, F.col("source_file")))
-                .withColumn("fail", failure_point_of(entity))
-            )
-        else:
-            files = entity_files(docs, entity)
-        parts.append(
-            files.where(F.col("fail").isNotNull()).select(
-                "source_file",
-                F.lit(f"extract_{entity}").alias("stage"),
-                F.format_string("record %d: %s", F.col("fail.pos"), F.col("fail.reason")).alias("error"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    extractor whose records break it."""
+    found = docs.withColumn("outcomes", _outcomes()).select("source_file", F.explode(_failures(F.col("outcomes"))).alias("f"))
+    return found.select("source_file", "f.stage", "f.error")
+
+
+#: Rows of :func:`file_parts`. ``part`` is an entity, or FILES for the file itself.
+PARTS = (
+    "source_file string, parsed boolean, failures array<struct<stage: string, error: string>>, platform string, "
+    "fail struct<pos: bigint, sub: bigint, reason: string>, record_pos int, record variant, part string"
+)
+FILES = "files"
+
+
+def file_parts(docs: DataFrame) -> DataFrame:
+    """Everything that the silver tables and the ledger need of each file, in one pass.
+
+    One row per file with its failures (``part`` FILES), and one per record
+    for every entity that the file's name selects.
+    """
+    outcomes = docs.withColumn("outcomes", _outcomes()).withColumn("failures", _failures(F.col("outcomes")))
+    file = F.struct(F.lit(FILES).alias("entity"), F.lit(None).cast("string").alias("platform"),
+                    F.lit(None).cast("struct<pos: bigint, sub: bigint, reason: string>").alias("fail"))
+    chosen = F.filter("outcomes", lambda o: F.col("parsed") & o["platform"].isNotNull())
+    is_file = F.col("p.entity") == FILES
+    return outcomes.select(
+        "source_file", "parsed", "failures", "doc", F.explode(F.concat(F.array(file), chosen)).alias("p"),
+    ).select(
+        "source_file", "parsed", F.when(is_file, F.col("failures")).alias("failures"), "p.platform", "p.fail",
+        F.col("p.entity").alias("part"),
+        F.posexplode_outer(F.when(~is_file, document_elements(F.col("doc")))).alias("record_pos", "record"),
+    ).where((F.col("part") == FILES) | is_object(F.col("record")))

@@ -1,129 +1,83 @@
-"""Full refresh, CSV export and incremental upkeep of the silver tables.
-
-Full refresh parses each landed file once (the parsed documents are
-persisted and shared by the four tables and the error ledger) and replaces
-every output. Incremental upkeep keeps a silver "lake": each merged set of
-files is written as its own ``batch_id=<n>`` partition of un-deduplicated
-rows that carry their ordering columns, and a table is read as the
-keep-latest of all partitions. Re-merging a set rewrites the same partition,
-so it changes nothing, and the result always equals a full refresh over
-every file merged so far.
+"""Full refresh of the silver tables from landed files, and their CSV export.
+
+Each landed file is parsed once, in one pass that writes its records to a table
+split by entity. The silver tables and the error ledger are made from that
+table, so nothing is held on executors between them.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from social_lake.operators.dedup import conform, keep_latest
+from social_lake.operators.dedup import conform
 from social_lake.operators.dispatch import ENTITIES
-from social_lake.operators.extract import entity_rows, error_ledger
-from social_lake.plans.silver import order_columns, silver_table
-from social_lake.schemas import ERRORS, ID_COLUMN, SILVER
+from social_lake.operators.extract import FILES, PARTS, file_parts, record_rows
+from social_lake.plans.silver import latest_typed
+from social_lake.schemas import ERRORS, SILVER, struct_type
 from social_lake.sources.bronze import parse_documents
 from social_lake.sources.sinks import read_silver_csv, write_silver_csv, write_table
 
-COUNT_SCHEMA = "entity STRING, rows BIGINT"
 
-
-def _counts(spark: SparkSession, counts: list[tuple[str, int]], name: str = "rows") -> DataFrame:
+def counted(spark: SparkSession, counts: list[tuple[str, int]], name: str = "rows") -> DataFrame:
     return spark.createDataFrame(counts, f"entity STRING, {name} BIGINT")
 
 
+def write_parts(files: DataFrame, folder: str) -> DataFrame:
+    """Parse every landed file once and write its records, split by entity; returns the written table."""
+    file_parts(parse_documents(files)).write.mode("overwrite").partitionBy("part").parquet(folder)
+    return files.sparkSession.read.schema(struct_type(PARTS)).parquet(folder)
+
+
+def part_rows(parts: DataFrame, entity: str) -> DataFrame:
+    """Rows of ``entity`` with their values as collected, from the table of :func:`write_parts`."""
+    return record_rows(parts.where(F.col("part") == entity), entity)
+
+
+def part_errors(parts: DataFrame) -> DataFrame:
+    """The error ledger, from the table of :func:`write_parts`."""
+    failures = parts.where(F.col("part") == FILES).select("source_file", F.explode("failures").alias("f"))
+    return conform(failures.select("source_file", "f.stage", "f.error"), ERRORS)
+
+
 def full_refresh(files: DataFrame, out_dir: str, run_ts: str) -> DataFrame:
     """Rebuild the four silver tables and the error ledger from all landed files.
 
-    Writes ``<out>/<entity>`` (Parquet, replaced), ``<out>/csv/<entity>_<run_ts>.csv``
-    and ``<out>/errors``; returns one count row per table and for errors.
+    Writes ``<out>/<entity>`` (Parquet, replaced), ``<out>/csv/<entity>_<run_ts>.csv``,
+    ``<out>/errors`` and ``<out>/parts``; returns one count row per table and for errors.
     """
     spark = files.sparkSession
-    docs = parse_documents(files).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = write_parts(files, f"{out_dir}/parts")
     counts = []
     for entity in ENTITIES:
-        table = silver_table(docs, entity)
-        write_table(table, f"{out_dir}/{entity}")
+        write_table(latest_typed(part_rows(parts, entity), entity), f"{out_dir}/{entity}")
         stored = spark.read.parquet(f"{out_dir}/{entity}")
         write_silver_csv(stored, f"{out_dir}/csv", entity, run_ts)
         counts.append((entity, stored.count()))
-    errors = conform(error_ledger(docs), ERRORS)
-    write_table(errors, f"{out_dir}/errors")
+    write_table(part_errors(parts), f"{out_dir}/errors")
     counts.append(("errors", spark.read.parquet(f"{out_dir}/errors").count()))
-    docs.unpersist()
-    return _counts(spark, counts)
+    return counted(spark, counts)
+
+
+def refreshed_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What became of every file of a full refresh: whether it parsed, and its rows in each silver table."""
+    parts = spark.read.schema(struct_type(PARTS)).parquet(f"{out_dir}/parts")
+    files = parts.where(F.col("part") == FILES).select("source_file", "parsed")
+    kept = reduce(DataFrame.unionByName, [
+        spark.read.parquet(f"{out_dir}/{e}").select("source_file", F.lit(e).alias("entity")) for e in ENTITIES])
+    counts = kept.groupBy("source_file").agg(*(F.count_if(F.col("entity") == e).alias(e) for e in ENTITIES))
+    return files.join(counts, "source_file", "left").select(
+        "source_file", "parsed", *(F.coalesce(e, F.lit(0)).cast("bigint").alias(e) for e in ENTITIES))
 
 
 def csv_export(files: DataFrame, out_dir: str, run_ts: str) -> DataFrame:
     """Write the four silver tables as CSV and report the data rows read back from each."""
     spark = files.sparkSession
-    docs = parse_documents(files).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = write_parts(files, f"{out_dir}/parts")
     counts = []
     for entity in ENTITIES:
-        path = write_silver_csv(silver_table(docs, entity), out_dir, entity, run_ts)
+        path = write_silver_csv(latest_typed(part_rows(parts, entity), entity), out_dir, entity, run_ts)
         counts.append((entity, read_silver_csv(spark, path, SILVER[entity]).count()))
-    docs.unpersist()
-    return _counts(spark, counts, "rows_written")
-
-
-def split_by_name_date(files: DataFrame, cut: str) -> tuple[DataFrame, DataFrame]:
-    """Split landed files into those whose name carries a ``yyyyMMdd`` date before ``cut``
-    and all others (later dates and names without a date)."""
-    day = F.regexp_extract(F.col("source_file"), r"(20\d{6})", 1)
-    early = (day != "") & (day < F.lit(cut))
-    return files.where(early), files.where(~early)
-
-
-def merge_files(files: DataFrame, lake_dir: str, batch_id: int) -> None:
-    """Upsert a set of landed files into the silver lake as partition ``batch_id``.
-
-    Replaying the same set with the same ``batch_id`` overwrites that
-    partition; files already merged under another batch add rows identical
-    to the stored ones, which the keep-latest read collapses.
-    """
-    docs = parse_documents(files).persist(StorageLevel.MEMORY_AND_DISK)
-    for entity in ENTITIES:
-        rows = entity_rows(docs, entity)
-        if entity != "comments":
-            rows = rows.withColumn("reply_pos", F.lit(-1).cast("bigint"))
-        rows.write.mode("overwrite").parquet(f"{lake_dir}/{entity}/batch_id={batch_id}")
-    conform(error_ledger(docs), ERRORS).write.mode("overwrite").parquet(f"{lake_dir}/errors/batch_id={batch_id}")
-    docs.unpersist()
-
-
-def read_lake_table(spark: SparkSession, lake_dir: str, entity: str) -> DataFrame:
-    """A silver table of the lake: keep-latest over every merged partition."""
-    from social_lake.schemas import struct_type
-
-    cols = SILVER[entity] + [("record_pos", "bigint"), ("reply_pos", "bigint"), ("batch_id", "int")]
-    rows = spark.read.schema(struct_type(cols)).parquet(f"{lake_dir}/{entity}")
-    return conform(keep_latest(rows, ID_COLUMN[entity], order_columns(entity)), SILVER[entity])
-
-
-def read_lake_errors(spark: SparkSession, lake_dir: str) -> DataFrame:
-    from social_lake.schemas import struct_type
-
-    rows = spark.read.schema(struct_type(ERRORS + [("batch_id", "int")])).parquet(f"{lake_dir}/errors")
-    return conform(rows.dropDuplicates(["source_file", "stage"]), ERRORS)
-
-
-def lake_counts(spark: SparkSession, lake_dir: str, with_errors: bool = False) -> DataFrame:
-    counts = [(e, read_lake_table(spark, lake_dir, e).count()) for e in ENTITIES]
-    if with_errors:
-        counts.append(("errors", read_lake_errors(spark, lake_dir).count()))
-    return _counts(spark, counts)
-
-
-def silver_stream(landed: DataFrame, lake_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Keep the silver lake up to date from a stream of landed files.
-
-    ``landed`` is a streaming (source_file, body) DataFrame; each micro-batch
-    is merged as partition ``batch_id``, so a restart that replays a batch
-    rewrites it. Returns the running query.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_files(batch, lake_dir, batch_id)
-
-    writer = landed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return counted(spark, counts, "rows_written")

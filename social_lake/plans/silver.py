@@ -21,15 +21,24 @@ def order_columns(entity: str) -> list[str]:
 
 
 def silver_table(docs: DataFrame, entity: str) -> DataFrame:
-    """The de-duplicated, typed silver table of ``entity`` from parsed documents.
+    """The de-duplicated, typed silver table of ``entity`` from parsed documents."""
+    return latest_typed(untyped_rows(docs, entity), entity)
+
+
+def latest_typed(rows: DataFrame, entity: str) -> DataFrame:
+    """The de-duplicated, typed silver table of rows with their values as collected.
 
     Only the id is typed before the shuffle. The other columns are typed on the
     rows that survive, which also keeps the code of each stage compilable.
     """
     schema, item = SILVER[entity], item_column(entity)
-    rows = untyped_rows(docs, entity).withColumn("_id", typed_column(entity, ID_COLUMN[entity], schema, item))
-    latest = keep_latest(rows, "_id", order_columns(entity))
-    return conform(typed_values(entity, latest, schema, ["source_file"], item), schema)
+    return conform(typed_values(entity, latest_rows(rows, entity), schema, ["source_file"], item), schema)
+
+
+def latest_rows(rows: DataFrame, entity: str) -> DataFrame:
+    """The rows that survive de-duplication, with their values as collected."""
+    typed_id = typed_column(entity, ID_COLUMN[entity], SILVER[entity], item_column(entity))
+    return keep_latest(rows.withColumn("_id", typed_id), "_id", order_columns(entity))
 
 
 def silver_from_files(files: DataFrame, entity: str) -> DataFrame:

@@ -47,7 +47,9 @@ ID_COLUMN = {"posts": "post_id", "comments": "comment_id", "videos": "video_id",
 ERRORS = [("source_file", _S), ("stage", _S), ("error", _S)]
 
 
-def struct_type(columns: list[tuple[str, str]]) -> StructType:
+def struct_type(columns: list[tuple[str, str]] | str) -> StructType:
     from pyspark.sql.types import _parse_datatype_string
 
+    if isinstance(columns, str):
+        return _parse_datatype_string(columns)
     return StructType([StructField(n, _parse_datatype_string(t), True) for n, t in columns])

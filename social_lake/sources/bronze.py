@@ -9,6 +9,10 @@ the job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +28,37 @@ def read_bronze_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(F.col("file_name").alias("source_file"), F.col("body"))
 
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Landed ``*.json`` files of one folder as (source_file, body), one row per file.
+def read_landing_folder(spark: SparkSession, folder: str, task_bytes: int = 64 << 20) -> DataFrame:
+    """The files directly in a folder whose name ends in ``.json``: (source_file, body), one row per file.
 
-    The base name is decoded from the file URI so names keep spaces and other
-    characters. Spark's file sources skip names starting with '_' or '.'.
+    Spark's own file sources skip empty files and names that start with '_' or
+    '.'. Here they are read like any other, and names come back exactly as
+    they are. One task lists the folder; the files are then read in tasks of
+    about ``task_bytes``. ``folder`` is an absolute path or URI on storage that
+    the workers reach through Arrow: a shared mount, HDFS or an object store.
     """
-    raw = (
-        spark.read.option("pathGlobFilter", "*.json")
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("encoded"), F.col("value").alias("body"))
-    )
-    return raw.select(
-        F.url_decode(F.regexp_replace("encoded", r"\+", "%2B")).alias("source_file"), "body"
-    )
+
+    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = FileSystem.from_uri(folder)
+        found = [f for f in store.get_file_info(FileSelector(path)) if f.is_file and f.base_name.endswith(".json")]
+        for at in range(0, len(found), 10_000):
+            part = found[at:at + 10_000]
+            yield pa.RecordBatch.from_arrays([pa.array([f.base_name for f in part]), pa.array([f.size for f in part])],
+                                             names=["source_file", "size"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = FileSystem.from_uri(folder)
+        for batch in batches:
+            for name in batch.column("source_file").to_pylist():
+                with store.open_input_stream(f"{path}/{name}") as file:
+                    yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([file.read()], pa.binary())],
+                                                     names=["source_file", "body"])
+
+    files = spark.range(1, numPartitions=1).mapInArrow(listed, "source_file string, size long")
+    size, count = files.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    tasks = max(1, min(count, max(-(-size // task_bytes), spark.sparkContext.defaultParallelism)))
+    bodies = files.select("source_file").repartition(tasks, "source_file").mapInArrow(read, "source_file string, body binary")
+    return bodies.select("source_file", F.col("body").cast("string").alias("body"))
 
 
 def _wrapped(body: Column) -> Column:
@@ -50,16 +71,13 @@ def parse_documents(files: DataFrame) -> DataFrame:
     The body is wrapped in an array with an end marker, so trailing text or a
     second value makes the parse fail instead of being ignored.
     """
-    w = _wrapped(F.col("body"))
-    ok = (
-        F.col("body").isNotNull()
-        & F.is_valid_utf8("body")
-        & (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARK))
-        & F.try_variant_get(w, "$[2]", "variant").isNull()
-    )
-    return files.withColumn("parsed", F.coalesce(ok, F.lit(False))).withColumn(
+    w = F.col("_wrapped")
+    ok = (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARK)) & F.try_variant_get(w, "$[2]", "variant").isNull()
+    # A column of its own, so that each body is parsed once for all that follows.
+    wrapped = files.withColumn("_wrapped", F.when(F.is_valid_utf8("body"), _wrapped(F.col("body"))))
+    return wrapped.withColumn("parsed", F.coalesce(ok, F.lit(False))).withColumn(
         "doc", F.when(F.col("parsed"), F.try_variant_get(w, "$[0]", "variant"))
-    )
+    ).drop("_wrapped")
 
 
 def root_kind(body: Column) -> Column:

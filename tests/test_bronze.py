@@ -80,6 +80,12 @@ def test_error_ledger_reports_shape_errors_per_file_and_stage(spark):
     assert stages == {("fb_post_1.json", "extract_posts"), ("tiktok_comment_1.json", "extract_comments")}
 
 
+def test_ledger_scans_and_parses_each_file_once(spark, scratch):
+    files_df(spark, [("fb_post_1.json", "[]")]).write.parquet(f"{scratch}/files")
+    plan = bronze_error_ledger(spark.read.parquet(f"{scratch}/files"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("parseJson") == 1
+
+
 def test_scan_reads_each_file_once(spark):
     files = files_df(spark, [(f"ig_post_{i}.json", '{"post_id": "%d"}' % i) for i in range(5)])
     assert bronze_scan(files).where(F.col("parsed")).count() == 5
