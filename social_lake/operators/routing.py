@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from social_lake.functions.text import is_blank, strip
+from social_lake.operators.numbering import number_in_order
 
 # Requested entity names and their canonical form.
 ENTITY_ALIASES = {
@@ -60,6 +61,8 @@ ROUTES = [
 FALLBACK_DATASET = "instagram_post"
 # Most URLs one provider request may carry.
 BATCH_SIZE = 20
+# URL positions of one submission that are ranked together in a task.
+RANK_RANGE = 50_000
 
 # Host of an http(s) URL: user-info and port removed (test on the lower-cased scheme).
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
@@ -207,12 +210,13 @@ def plan_request_batches(routed: DataFrame, catalog: DataFrame, size: int = BATC
 
     The batch number is the URL's rank within its group divided by ``size``;
     each batch then groups at most ``size`` URLs, so no group is unbounded.
+    URLs are ranked within ranges of their positions, which spreads a very
+    large submission over many tasks.
     """
     ok = routed.where(F.col("error").isNull())
-    w = Window.partitionBy("submission_id", "dataset_key").orderBy("url_pos", "url")
-    ranked = ok.withColumn("rank", F.row_number().over(w) - 1).withColumn(
-        "batch_no", F.floor(F.col("rank") / size).cast("bigint")
-    )
+    ranked = number_in_order(
+        ok, ["submission_id", "dataset_key"], F.expr(f"url_pos div {RANK_RANGE}"), ["url_pos", "url"], "rank",
+    ).withColumn("batch_no", F.floor(F.col("rank") / size).cast("bigint"))
     batches = ranked.groupBy("submission_id", "dataset_key", "batch_no").agg(
         F.array_sort(F.collect_list(F.struct("rank", "url"))).alias("items")
     )

@@ -74,6 +74,15 @@ def test_url_lists_keep_order_and_duplicates(spark):
     assert got == [(0, "a"), (1, "b"), (2, "a")]
 
 
+def test_batches_do_not_depend_on_the_ranges_that_urls_are_ranked_in(spark, monkeypatch):
+    rows = [(1, None, None, ",".join(f"https://www.instagram.com/user{i}" for i in range(90))),
+            (1, None, None, "https://www.instagram.com/other,https://youtu.be/x"), (2, None, None, "https://youtu.be/y")]
+    planned = lambda: sorted(map(str, routing.plan_request_batches(_route(spark, rows), _catalog(spark)).collect()))
+    whole = planned()
+    monkeypatch.setattr(routing, "RANK_RANGE", 7)
+    assert planned() == whole and len(whole) == 7
+
+
 def test_twenty_one_urls_give_batches_of_twenty_and_one(spark):
     urls = [f"https://www.instagram.com/user{i}" for i in range(21)]
     routed = _route(spark, [(7, "profile", None, ",".join(urls))])
