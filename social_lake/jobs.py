@@ -22,7 +22,7 @@ from social_lake.operators.dispatch import bronze_dispatch as _dispatch
 from social_lake.operators.extract import entity_rows
 from social_lake.plans import analytics as A
 from social_lake.plans import graphs as G
-from social_lake.plans import refresh, silver
+from social_lake.plans import forecast, refresh, silver, spam
 from social_lake.plans.history import profile_history as _profile_history
 from social_lake.plans.lake import SilverLake, silver_stream, split_by_name_date
 from social_lake.plans.quality import coercion_losses as _coercion_losses
@@ -260,6 +260,39 @@ def profile_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _profile_segments(*_silver(spark, tables_dir, "profiles"))
 
 
+# ---- learned models -------------------------------------------------------------
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write features that a model reads many times, and read them back."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def engagement_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final impressions, comments and shares expected at each early snapshot of a post."""
+    snapshots = _table(spark, tables_dir, "post_snapshots")
+    return reduce(DataFrame.unionByName, [
+        forecast.forecast(_stored(forecast.early_snapshots(snapshots, metric), f"early-{metric}")) for metric in forecast.METRICS])
+
+
+def engagement_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far forecasts are off on posts later than those learned from, next to the last count seen."""
+    return forecast.forecast_errors(engagement_forecast(spark, tables_dir))
+
+
+def spam_comment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each moderated comment is spam, reviewed or not."""
+    comments = _table(spark, tables_dir, "moderated_comments")
+    return spam.score_comments(_stored(spam.comment_features(comments), "comment-features"))
+
+
+def spam_comment_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the spam model on accounts that it hasn't learned from."""
+    return spam.spam_quality(spam_comment_model(spark, tables_dir))
+
+
 # ---- sinks, refresh and streams -------------------------------------------------
 
 
