@@ -3,10 +3,9 @@
 Each comment's normalized text is cut into character shingles; a MinHash
 signature estimates the Jaccard similarity of two shingle sets, and banding
 the signature puts likely near copies into a shared bucket. Comments are then
-clustered as connected components of the bipartite comment-bucket graph by
-minimum-label propagation. No pair of comments is ever formed, so a bucket
-holding many copies of one spam text costs one partial ``min`` row per task
-and per round, not a quadratic number of pairs.
+clustered as connected components of the texts and their buckets. No pair of
+comments is ever formed, so a bucket holding many copies of one spam text costs
+one partial ``min`` row per task and round, not a quadratic number of pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from social_lake.plans.graphs import _cut
+from social_lake.plans.components import components, cut
 
 # Characters per shingle.
 SHINGLE_CHARS = 5
@@ -84,43 +83,25 @@ def band_buckets(norm: Column) -> Column:
     return F.pandas_udf(_band_buckets_batch, "array<bigint>")(norm)
 
 
-def _components(memberships: DataFrame) -> DataFrame:
-    """Connected components of the bipartite (node, bucket) graph, labelled by smallest node."""
-    memberships = _cut(memberships)
-    labels = memberships.select("node").distinct().select("node", F.col("node").alias("label"))
-    labels = _cut(labels)
-    while True:
-        bucket_label = memberships.join(labels, "node").groupBy("bucket").agg(F.min("label").alias("bl"))
-        best = memberships.join(bucket_label, "bucket").groupBy("node").agg(F.min("bl").alias("nl"))
-        nxt = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        nxt = _cut(nxt)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = nxt
-        if changed == 0:
-            return labels
-
-
 def near_duplicate_comments(comments: DataFrame) -> DataFrame:
     """Clusters of comments whose texts are near copies, across platforms.
 
     Every comment with a letter or digit takes part. Equal texts are clustered
-    as one, so a text that thousands post costs no more than a rare one.
+    as one, so a text that thousands post costs no more than a rare one; they
+    are known by a 128-bit hash until the end.
     Returns one row per clustered comment: (platform, comment_id, source_file,
     cluster, cluster_size), where ``cluster`` is the smallest normalized text
     and only clusters of two or more comments are kept.
     """
     items = comments.select(
-        "platform", "comment_id", "source_file", normalized_text(F.col("comment_text")).alias("node"),
-    ).where(F.length("node") > 0)
-    texts = items.groupBy("node").agg(F.count("*").alias("copies"))
-    labels = _components(texts.select("node", F.explode(band_buckets(F.col("node"))).alias("bucket")))
-    sizes = labels.join(texts, "node").groupBy("label").agg(F.sum("copies").alias("cluster_size"))
-    clustered = labels.join(sizes.where("cluster_size >= 2"), "label")
-    return items.join(clustered, "node").select(
-        "platform", "comment_id", "source_file",
-        F.col("label").alias("cluster"), F.col("cluster_size").cast("bigint"),
-    )
+        "platform", "comment_id", "source_file", normalized_text(F.col("comment_text")).alias("text"),
+    ).where(F.length("text") > 0).withColumn("node", F.md5("text"))
+    texts = cut(items.groupBy("node").agg(F.count("*").alias("copies"), F.first("text").alias("text")))
+    memberships = cut(texts.select("node", F.explode(band_buckets(F.col("text"))).alias("bucket")))
+    # Linking all texts of a bucket to its smallest one connects them without forming pairs.
+    smallest = memberships.groupBy("bucket").agg(F.min("node").alias("b"))
+    labels = components(memberships.join(smallest, "bucket").select(F.col("node").alias("a"), "b").distinct())
+    clusters = labels.join(texts, "node").groupBy("label").agg(
+        F.sum("copies").cast("bigint").alias("cluster_size"), F.min("text").alias("cluster"))
+    clustered = labels.join(clusters.where("cluster_size >= 2"), "label")
+    return items.join(clustered, "node").select("platform", "comment_id", "source_file", "cluster", "cluster_size")
