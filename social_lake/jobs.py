@@ -145,8 +145,7 @@ def split_response_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    responses = _responses(spark, tables_dir)
-    return R.collection_summary(responses, R.parse_responses(responses))
+    return R.collection_summary(_responses(spark, tables_dir))
 
 
 def unanswered_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,8 +162,12 @@ def run_batch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, tables_dir: str, *entities: str) -> list[DataFrame]:
-    docs = bronze.parse_documents(_files(spark, tables_dir))
-    return [silver.silver_table(docs, e) for e in entities]
+    """Silver tables for a report. Several of them share one pass over the landed files."""
+    files = _files(spark, tables_dir)
+    if len(entities) == 1:
+        return [silver.silver_from_files(files, *entities)]
+    parts = refresh.write_parts(files, run_folder(spark, "report-parts"))
+    return [silver.latest_typed(refresh.part_rows(parts, e), e) for e in entities]
 
 
 def author_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

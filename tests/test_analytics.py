@@ -99,3 +99,52 @@ def test_handles_match_across_platforms_without_sign_and_case(spark):
     ], "platform STRING, profile_handle STRING, followers_total BIGINT, subscribers_total BIGINT")
     got = A.cross_platform_handles(profiles).collect()
     assert [(r.handle, r.platforms, r.max_followers) for r in got] == [("ann", ["tiktok", "youtube"], 70)]
+
+
+def test_volume_counts_rows_per_day_and_undated_ones_apart(spark):
+    table = lambda name, rows: spark.createDataFrame(rows, f"platform STRING, {name} TIMESTAMP")
+    posts, comments = table("date_posted", [("reddit", EVE), ("reddit", EVE), ("reddit", NEXT)]), table("date_posted", [("reddit", None)])
+    videos, profiles = table("date_posted", [("tiktok", NEXT)]), table("created_date", [("tiktok", None), ("tiktok", None)])
+    assert values(A.platform_daily_volume(posts, comments, videos, profiles)) == {
+        ("posts", "reddit", date(2026, 3, 1), 2), ("posts", "reddit", date(2026, 3, 2), 1), ("comments", "reddit", None, 1),
+        ("videos", "tiktok", date(2026, 3, 2), 1), ("profiles", "tiktok", None, 2)}
+
+
+def _tagged(spark):
+    posts = spark.createDataFrame([
+        ("reddit", "#Sun and #sun, a#sun ##sea", EVE), ("reddit", "#SUN!", NEXT), ("reddit", "#sun", None), ("reddit", None, EVE),
+        ("tiktok", "#Été_1 # x", EVE)], "platform STRING, content STRING, date_posted TIMESTAMP")
+    return posts, spark.createDataFrame([("reddit", "#sea", EVE)], "platform STRING, description STRING, date_posted TIMESTAMP")
+
+
+def test_hashtags_are_counted_per_item_and_use(spark):
+    assert values(A.hashtag_counts(*_tagged(spark))) == {
+        ("reddit", "#sun", 3, 4), ("reddit", "#sea", 2, 2), ("tiktok", "#été_1", 1, 1)}
+
+
+def test_trending_hashtags_rank_by_week_with_ties_by_name(spark):
+    week, following = date(2026, 2, 23), date(2026, 3, 2)
+    assert values(A.trending_hashtags(*_tagged(spark), k=1)) == {
+        ("reddit", week, 1, "#sea", 2), ("reddit", following, 1, "#sun", 1), ("tiktok", week, 1, "#été_1", 1)}
+
+
+def test_active_authors_are_distinct_by_normalized_handle(spark):
+    schema = "platform STRING, date_posted TIMESTAMP, author_handle STRING"
+    posts = spark.createDataFrame([("reddit", EVE, "@Ann"), ("reddit", NEXT, "bo"), ("reddit", None, "cy")], schema)
+    videos = spark.createDataFrame([("reddit", EVE, " ann "), ("tiktok", EVE, "ann")], schema)
+    comments = spark.createDataFrame([("reddit", EVE, "di"), ("reddit", EVE, " "), ("reddit", ts("2026-03-08 23:00"), "BO")], schema)
+    assert values(A.weekly_active_authors(posts, videos, comments)) == {
+        ("reddit", date(2026, 2, 23), 2), ("reddit", date(2026, 3, 2), 1), ("tiktok", date(2026, 2, 23), 1)}
+    assert values(A.approx_daily_authors(posts, videos, comments)) == {
+        ("reddit", date(2026, 3, 1), 2), ("reddit", date(2026, 3, 2), 1), ("reddit", date(2026, 3, 8), 1),
+        ("tiktok", date(2026, 3, 1), 1)}
+
+
+def test_view_quantiles_lie_near_their_exact_ranks(spark):
+    views = [i * i for i in range(1000)]
+    videos = spark.createDataFrame([("tiktok", v) for v in views] + [("tiktok", None), ("youtube", None)],
+                                   "platform STRING, views_total BIGINT").repartition(5)
+    [row] = A.view_quantiles(videos).collect()
+    assert row.platform == "tiktok" and row.n == 1000
+    for value, share in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
+        assert abs(views.index(value) - share * 1000) <= 10

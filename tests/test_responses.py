@@ -70,7 +70,7 @@ def test_one_failed_batch_fails_its_dataset_only(spark):
         (4, 1, "c", 0, '[{"error": "only errors"}]', None),
     ]
     responses = _responses(spark, rows)
-    summary = {r.dataset_key: r for r in R.collection_summary(responses, R.parse_responses(responses)).collect()}
+    summary = {r.dataset_key: r for r in R.collection_summary(responses).collect()}
     assert (summary["a"].status, summary["a"].valid_records, summary["a"].batches) == ("failed", 0, 2)
     assert (summary["b"].status, summary["b"].valid_records, summary["b"].error_records) == ("success", 1, 0)
     # A dataset with only error records still succeeded.
@@ -113,3 +113,14 @@ def test_batches_without_a_good_response_are_listed_for_another_try(spark):
         1: (2, "failed", "second", ["u1", "u1"]),
         6: (2, "failed", None, ["u6", "u6"]),
     }
+
+
+def test_latency_spans_the_first_and_last_response_of_a_run(spark):
+    at = lambda minute: ts(f"2026-03-01 10:{minute:02}:00")
+    rows = [(1, 7, "a", 0, at(5), 200, "[]", None), (2, 7, "a", 1, at(9), 200, "{", None), (3, 7, "b", 0, at(7), None, None, "timeout"),
+            (4, 8, "a", 0, at(3), 200, "{}", None)]
+    responses = spark.createDataFrame(rows, "response_id LONG, run_id LONG, dataset_key STRING, batch_no LONG, fetched_at TIMESTAMP, "
+                                            "http_status INT, body STRING, fetch_error STRING")
+    submissions = spark.createDataFrame([(7, at(4)), (7, at(4))], "submission_id LONG, submitted_at TIMESTAMP")
+    assert {tuple(r) for r in R.run_batch_latency(responses, submissions).collect()} == {
+        (7, at(4), at(5), at(9), 3, 2, 300), (8, None, at(3), at(3), 1, 0, None)}

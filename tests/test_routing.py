@@ -150,3 +150,16 @@ def test_catalog_route_check_matches_reference_sql(spark, sf_small):
         got = sorted(tuple(r) for r in routing.catalog_route_check(catalog).collect())
         want = _duckdb_rows(CATALOG_ROUTE_CHECK_SQL, dataset_catalog=catalog.toPandas())
         assert got == want
+
+
+def test_publishing_the_same_jobs_again_gives_the_same_messages(spark, scratch):
+    rows = [(1, None, None, "https://youtu.be/x"), (1, None, None, "https://youtu.be/x"), (2, None, None, "https://redd.it/y")]
+    jobs = routing.plan_jobs_inferred(_submissions(spark, rows), _catalog(spark), "test")
+    receipts = lambda batch: sorted(map(tuple, routing.publish_jobs(jobs, f"{scratch}/queue", batch).collect()))
+    first = receipts(0)
+    assert receipts(0) == first and len({message for _, message, _, _ in first}) == 3
+    assert {(dataset, urls) for _, _, dataset, urls in first} == {("youtube_video", 1), ("reddit_post", 1)}
+    queue = lambda: spark.read.parquet(f"{scratch}/queue")
+    assert queue().count() == 3
+    assert not {m for _, m, _, _ in receipts(1)} & {m for _, m, _, _ in first} and queue().count() == 6
+    assert json.loads(queue().where("dataset = 'reddit_post'").first().body)["data"]["urls"] == ["https://redd.it/y"]

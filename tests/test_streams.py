@@ -95,3 +95,25 @@ def test_one_file_and_a_folder_of_parts_give_the_same_store(spark, scratch):
         stores[kind] = sorted(tuple(r) for r in Q.read_store(spark, f"{out}/store").collect())
     assert [last for _, _, last in stores["one"]] == [6, 7, 8]
     assert stores["parts"] == stores["one"] and stores["none"] == []
+
+
+def test_hourly_load_counts_late_and_repeated_deliveries(spark, scratch):
+    rows = [(1, "m1", "{}", 1, ts("2026-05-01 10:59:59")), (2, "m1", "{}", 2, ts("2026-05-01 11:00:00")),
+            (3, "m2", "broken", 1, ts("2026-05-01 11:30:00")), (4, "m3", "[]", None, ts("2026-05-01 11:40:00"))]
+    late = [(5, "m1", "{}", 3, ts("2026-05-01 10:10:00"))]
+    for name, part in (("a", rows), ("b", late)):
+        _write_parquet_file(spark, spark.createDataFrame(part, Q.MESSAGE_SCHEMA), f"{scratch}/in", name)
+        stream = Q.read_stream(spark, f"{scratch}/in", Q.MESSAGE_SCHEMA)
+        Q.hourly_load_consumer(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    assert {tuple(r) for r in Q.read_hourly_load(spark, f"{scratch}/out").collect()} == {
+        (ts("2026-05-01 10:00:00"), 2, 1, 1, 0), (ts("2026-05-01 11:00:00"), 3, 3, 1, 2)}
+
+
+def test_redeliveries_are_counted_per_dataset(spark):
+    job = lambda key: json.dumps({"id": key, "data": {"dataset": key, "urls": []}})
+    at = ts("2026-05-01 10:00:00")
+    messages = spark.createDataFrame([
+        (1, "m1", job("a"), 1, at), (2, "m1", job("a"), 2, at), (3, "m2", job("a"), None, at), (4, "m3", job("b"), 1, at),
+        (5, "m4", "broken", 3, at), (6, "m4", "broken", 4, at)], Q.MESSAGE_SCHEMA)
+    got = {r.dataset: (r.messages, r.deliveries, r.max_receive, r.dead) for r in Q.redelivery_by_dataset(messages).collect()}
+    assert got == {"a": (2, 3, 2, 0), "b": (1, 1, 1, 0), None: (1, 2, 4, 1)}
