@@ -23,6 +23,7 @@ from social_lake.operators.extract import entity_rows
 from social_lake.plans import analytics as A
 from social_lake.plans import graphs as G
 from social_lake.plans import forecast, refresh, silver, spam
+from social_lake.plans.collection import collect
 from social_lake.plans.history import profile_history as _profile_history
 from social_lake.plans.lake import SilverLake, silver_stream, split_by_name_date
 from social_lake.plans.quality import coercion_losses as _coercion_losses
@@ -153,6 +154,18 @@ def unanswered_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.unanswered_batches(plan_request_batches(spark, tables_dir), _responses(spark, tables_dir))
 
 
+def url_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every submitted URL."""
+    return R.url_outcomes(route_urls(spark, tables_dir), plan_request_batches(spark, tables_dir),
+                          _table(spark, tables_dir, "batch_responses"))
+
+
+def urls_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry submitted URLs through to silver tables of their own, and report per submission and dataset."""
+    return collect(route_urls(spark, tables_dir), _table(spark, tables_dir, "dataset_catalog"),
+                   _table(spark, tables_dir, "batch_responses"), run_folder(spark, "urls-to-silver"), _run_ts())
+
+
 def run_batch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.run_batch_latency(_responses(spark, tables_dir), _table(spark, tables_dir, "url_submissions"))
 
@@ -203,6 +216,14 @@ def coercion_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
         _coercion_losses(silver.latest_rows(refresh.part_rows(parts, e), e), e) for e in ENTITIES])
 
 
+def creator_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.creator_scorecard(*_silver(spark, tables_dir, "profiles", "posts", "videos", "comments"))
+
+
+def daily_impression_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.daily_impression_gain(_table(spark, tables_dir, "post_snapshots"))
+
+
 def profile_growth_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.profile_growth_ranking(rescrape_history(spark, tables_dir))
 

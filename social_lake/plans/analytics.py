@@ -280,3 +280,63 @@ def duplicate_comment_texts(comments: DataFrame, min_authors: int = 3) -> DataFr
         .where(F.col("authors") >= min_authors)
         .select("platform", "norm", F.col("authors").cast("bigint"), F.col("comments").cast("bigint"))
     )
+
+
+def creator_scorecard(profiles: DataFrame, posts: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
+    """One row per creator: audience, items, their engagement, and the comments collected on them.
+
+    Items belong to the profile whose id equals their author id exactly.
+    Comments are counted per item before they meet their creator, so they never
+    multiply the engagement and a crowded post stays one row.
+    """
+    items = posts.select(
+        "platform", F.col("author_id").alias("profile_id"), F.col("post_id").alias("item"), F.lit(1).alias("post"),
+        F.lit(0).alias("video"), F.col("impressions_total").alias("engagement"), "date_posted",
+    ).unionByName(videos.select(
+        "platform", F.col("author_id").alias("profile_id"), F.col("video_id").alias("item"), F.lit(0).alias("post"),
+        F.lit(1).alias("video"), F.col("likes_total").alias("engagement"), "date_posted"))
+    creator = ["platform", "profile_id"]
+    published = items.groupBy(*creator).agg(
+        F.sum("post").alias("posts"), F.sum("video").alias("videos"), F.sum("engagement").alias("engagement"),
+        F.max("date_posted").alias("last_published"))
+    owned = items.where(~is_blank(F.col("item"))).select(*creator, "item").distinct()
+    on_items = comments.where(~is_blank(F.col("post_id"))).groupBy("platform", F.col("post_id").alias("item")).agg(
+        F.count("*").alias("comments"))
+    collected = owned.join(on_items, ["platform", "item"]).groupBy(*creator).agg(F.sum("comments").alias("comments_collected"))
+    audience = F.when(F.col("platform") == "youtube", F.col("subscribers_total")).otherwise(F.col("followers_total"))
+    known = profiles.where(~is_blank(F.col("profile_id"))).select(*creator, "profile_handle", audience.alias("audience"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return known.join(published, creator, "left").join(collected, creator, "left").select(
+        *creator, "profile_handle", "audience", count("posts"), count("videos"), count("engagement"), count("comments_collected"),
+        "last_published",
+        F.when(F.col("audience") > 0, F.coalesce("engagement", F.lit(0)) / F.col("audience")).alias("engagement_per_follower"))
+
+
+def daily_impression_gain(snapshots: DataFrame) -> DataFrame:
+    """Impressions gained per platform and UTC day, from running totals seen at irregular times.
+
+    A post starts with none when it is published. Between two snapshots the
+    total changes evenly; falling totals count as losses. Changes within a day
+    add up to its last total less its first, so each post is reduced to two
+    points a day before its days meet in one window.
+    """
+    post = ["platform", "post_key"]
+    starts = snapshots.groupBy(*post).agg(F.min("date_posted").alias("start"))
+    points = snapshots.where(F.col("impressions_total").isNotNull()).join(starts, post).where("observed_at > start")
+    point = F.struct(F.col("observed_at").alias("at"), F.col("impressions_total").alias("total"))
+    days = points.groupBy(*post, "start", F.to_date("observed_at").alias("day")).agg(
+        # Of several snapshots at one moment, the one with the largest key counts.
+        F.min_by(point, F.struct("observed_at", -F.col("snapshot_key"))).alias("first"),
+        F.max_by(point, F.struct("observed_at", "snapshot_key")).alias("last"))
+    before = F.lag("last").over(Window.partitionBy(*post).orderBy("day"))
+    start = F.struct(F.col("start").alias("at"), F.lit(0).cast("bigint").alias("total"))
+    stretches = days.withColumn("from", F.coalesce(before, start)).select(*post, F.explode(F.array(
+        F.struct(F.col("from"), F.col("first").alias("to")), F.struct(F.col("first").alias("from"), F.col("last").alias("to")))).alias("s"),
+    ).select(*post, "s.*").where("from.at < to.at")
+    micros = lambda c: F.unix_micros(F.to_timestamp(c))
+    covered = stretches.withColumn("day", F.explode(F.sequence(
+        F.to_date("from.at"), F.to_date(F.timestamp_micros(F.unix_micros("to.at") - 1)))))
+    inside = F.least(F.unix_micros("to.at"), micros(F.date_add("day", 1))) - F.greatest(F.unix_micros("from.at"), micros(F.col("day")))
+    gain = (F.col("to.total") - F.col("from.total")) * inside / (F.unix_micros("to.at") - F.unix_micros("from.at"))
+    return covered.groupBy(*post, "day").agg(F.sum(gain).alias("gain")).groupBy("platform", "day").agg(
+        F.count("*").alias("posts"), F.sum("gain").alias("gain"))
