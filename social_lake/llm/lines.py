@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from social_lake.llm.texts import pieces
+from social_lake.llm.texts import own_prefix, pieces
 
 
 def shortest_passages(data: bytes, least_bytes: int) -> list[tuple[int, int, bytes]]:
@@ -64,7 +64,8 @@ def remove_repeated_lines(docs: DataFrame, least_bytes: int = 50, doc_id: str =
     Adds ``n_lines`` and ``n_removed_lines``. A passage has at least two lines
     and ``least_bytes`` bytes, with the line breaks between them. The first
     document keeps it, once. Passages are judged on the input and known by
-    128-bit cryptographic digests. Rows with a null id or text stay as they
+    128-bit cryptographic digests. Documents that share an id don't repeat each
+    other, only those with smaller ids. Rows with a null id or text stay as they
     are, and a null text has null counts; all other columns pass through, but
     for old ones with the names of the two counts.
     """
@@ -73,29 +74,32 @@ def remove_repeated_lines(docs: DataFrame, least_bytes: int = 50, doc_id: str =
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest")).where("latest > owner")
     repeats = _passage_rows(ids, least_bytes).join(owners.select("digest", "owner"), "digest").where(
         "doc_id > owner").groupBy("doc_id").agg(F.collect_set("digest").alias("_others"))
-    marked = docs.join(repeats.withColumnRenamed("doc_id", "_id"), F.col(doc_id).cast("long") == F.col("_id"), "left")
+    own = own_prefix(docs)
+    key, has_id, value_of, others_of = (own + name for name in ("id", "has_id", "text", "others"))
+    marked = docs.join(repeats.select(F.col("doc_id").alias(key), F.col("_others").alias(others_of)),
+                       F.col(doc_id).cast("long") == F.col(key), "left")
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "_text"):
+            for part in pieces(batch, value_of):
                 texts, totals, removed = [], [], []
-                for has_id, value, others in zip(*(part.column(c).to_pylist() for c in ("_has_id", "_text", "_others"))):
+                for known, value, others in zip(*(part.column(c).to_pylist() for c in (has_id, value_of, others_of))):
                     if value is None:
                         texts.append(None)
                         totals.append(None)
                         removed.append(None)
                         continue
-                    gone = repeated_lines(value.encode(), least_bytes, set(others or ())) if has_id else ()
+                    gone = repeated_lines(value.encode(), least_bytes, set(others or ())) if known else ()
                     lines = value.split("\n")
                     texts.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else value)
                     totals.append(len(lines))
                     removed.append(len(gone))
-                columns = [c for c in part.schema.names if c not in ("_has_id", "_text", "_others")]
+                columns = [c for c in part.schema.names if not c.startswith(own)]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in columns), pa.array(texts, pa.string()), pa.array(totals, pa.int32()),
                      pa.array(removed, pa.int32())], [*columns, text, "n_lines", "n_removed_lines"])
 
     rest = [c for c in docs.columns if c not in (text, "n_lines", "n_removed_lines")]
     out = docs.select(*rest, text).schema.add("n_lines", "integer").add("n_removed_lines", "integer")
-    return marked.select(*rest, F.col(doc_id).cast("long").isNotNull().alias("_has_id"), F.col(text).alias("_text"), "_others").mapInArrow(trim, out).select(
+    return marked.select(*rest, F.col(doc_id).cast("long").isNotNull().alias(has_id), F.col(text).alias(value_of), others_of).mapInArrow(trim, out).select(
         *(c for c in docs.columns if c not in ("n_lines", "n_removed_lines")), "n_lines", "n_removed_lines")

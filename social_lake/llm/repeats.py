@@ -25,7 +25,7 @@ from social_lake.llm.anchors import RollingHash, anchors
 from social_lake.llm.groups import group_bounds, whole_groups
 from social_lake.llm.storage import written
 from social_lake.llm.suffix_groups import spread, suffix_order
-from social_lake.llm.texts import pieces
+from social_lake.llm.texts import own_prefix, pieces
 
 WIDTH = 50
 ANCHOR = 20
@@ -257,16 +257,18 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
             "latest > owner").select("digest", "owner")
         found = found.unionByName(strings.join(owners, "digest").where("doc_id > owner").select(
             "doc_id", "start", (F.col("start") + WIDTH).alias("end")))
-    spans = found.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set(F.struct("start", "end")).alias("_spans"))
+    own = own_prefix(docs)
+    key, value_of, spans_of = own + "id", own + "text", own + "spans"
+    spans = found.groupBy(F.col("doc_id").alias(key)).agg(
+        F.collect_set(F.struct("start", "end")).alias(spans_of))
     rest = [c for c in docs.columns if c not in (text, *added)]
     names = [*rest, text, *added]
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "_text"):
+            for part in pieces(batch, value_of):
                 out = []
-                for value, spans in zip(part.column("_text").to_pylist(), part.column("_spans").to_pylist()):
+                for value, spans in zip(part.column(value_of).to_pylist(), part.column(spans_of).to_pylist()):
                     data = (value or "").encode()
                     kept, at, runs = [], 0, 0
                     for start, end in sorted((s["start"], s["end"]) for s in spans or []):
@@ -284,6 +286,6 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     schema = docs.select(*rest, text).schema
     for name in added[:3]:
         schema = schema.add(name, "long")
-    return docs.join(spans, F.col(doc_id).cast("long") == F.col("_id"), "left").select(
-        *rest, F.col(text).alias("_text"), "_spans").mapInArrow(trim, schema.add("kept_sha256", "string")).select(
+    return docs.join(spans, F.col(doc_id).cast("long") == F.col(key), "left").select(
+        *rest, F.col(text).alias(value_of), spans_of).mapInArrow(trim, schema.add("kept_sha256", "string")).select(
         *(c for c in docs.columns if c not in added), *added)

@@ -26,6 +26,14 @@ def pieces(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start)
 
 
+def own_prefix(df: DataFrame) -> str:
+    """A prefix for columns that an operator adds for itself: no column of ``df`` begins with it."""
+    prefix = "_own"
+    while any(name.lower().startswith(prefix) for name in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def with_text_columns(df: DataFrame, text: str, schema: str,
                       make: Callable[[], Callable[[list[str]], list[list]]], keep_text: bool = True) -> DataFrame:
     """Add the columns of ``schema``, computed from the column ``text`` (null counts as empty).

@@ -11,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from social_lake.llm.texts import own_prefix
+
 #: (verdict, host, path prefix)
 RULES = [
     ("allow", "org", "/"),
@@ -26,10 +28,10 @@ def with_url_parts(pages: DataFrame, url: str = "url") -> DataFrame:
     """Add ``host`` and ``path``; both are empty for a null URL or one without ``://``."""
     start = F.locate("://", F.col(url))
     rest = F.when(start > 0, F.col(url).substr(start + 3, F.length(url))).otherwise("")
-    return pages.withColumn("_rest", rest).withColumns({
-        "host": F.translate(F.regexp_extract("_rest", r"^([^/?#]*)", 1), UPPER, LOWER),
-        "path": F.regexp_extract("_rest", r"^[^/?#]*([^?#]*)", 1),
-    }).drop("_rest")
+    return pages.withColumns({
+        "host": F.translate(F.regexp_extract(rest, r"^([^/?#]*)", 1), UPPER, LOWER),
+        "path": F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1),
+    })
 
 
 def listed_rule(rules: list[tuple[str, str, str]]) -> Column:
@@ -87,19 +89,21 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, min_
     verdict. Pages that no rule fits, null URLs among them, get ``default``.
     Columns of ``pages`` with these four names are replaced.
     """
+    own = own_prefix(pages)
+    tokens, listed, best_of = own + "tokens", own + "listed", own + "best"
     parts = with_url_parts(pages.drop("host", "path", "rule", "verdict")).withColumns(
-        {"_listed": listed_rule(rules), "tokens": url_tokens()})
-    labelled = parts.where("_listed IS NOT NULL").select("tokens", F.col("_listed.verdict").alias("verdict"))
+        {listed: listed_rule(rules), tokens: url_tokens()})
+    labelled = parts.where(F.col(listed).isNotNull()).select(F.col(tokens).alias("tokens"), F.col(listed)["verdict"].alias("verdict"))
     mined = mine_rules(labelled, min_support, min_confidence)
     # Inverted index: each rule is posted under its parts; a basket meets a rule once per shared part.
     postings = mined.select("rule_id", "verdict", "confidence", "support", F.size("items").alias("n"),
                             F.explode("items").alias("token"))
-    baskets = parts.where("_listed IS NULL").select("tokens").distinct()
+    baskets = parts.where(F.col(listed).isNull()).select(F.col(tokens).alias("tokens")).distinct()
     met = baskets.select("tokens", F.explode("tokens").alias("token")).join(postings, "token").groupBy(
         "tokens", "rule_id", "verdict", "confidence", "support", "n").agg(F.count("*").alias("shared"))
-    best = met.where("shared = n").groupBy("tokens").agg(
-        F.max(F.struct("confidence", "support", "n", "rule_id", "verdict")).alias("_best"))
-    return parts.join(best, "tokens", "left").withColumns({
-        "rule": F.col("_listed.rule"),
-        "verdict": F.coalesce("_listed.verdict", "_best.verdict", F.lit(default)),
-    }).drop("tokens", "_listed", "_best")
+    best = met.where("shared = n").groupBy(F.col("tokens").alias(tokens)).agg(
+        F.max(F.struct("confidence", "support", "n", "rule_id", "verdict")).alias(best_of))
+    return parts.join(best, tokens, "left").withColumns({
+        "rule": F.col(listed)["rule"],
+        "verdict": F.coalesce(F.col(listed)["verdict"], F.col(best_of)["verdict"], F.lit(default)),
+    }).drop(tokens, listed, best_of)
