@@ -6,6 +6,8 @@ return the columns of the documents table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,34 +17,42 @@ from social_lake.llm.storage import written
 SEQUENCE_TOKENS = 4096
 
 
-def like_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the length brought up to date."""
+def keeping_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``change`` to ids and texts; all other columns come out as they went in, whatever their names."""
+    hidden = {c: f"column {i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    changed = change(docs.withColumnsRenamed(hidden))
+    return changed.select(*(F.col(f"`{hidden.get(c, c)}`").alias(c) for c in docs.columns))
+
+
+def cut_texts(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """:func:`keeping_columns`, with ``n_chars``, if there is one, brought up to date."""
+    changed = keeping_columns(docs, change)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    return changed
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that score as toxic."""
-    scored = toxicity.score_documents(docs, queries.toxicity_model(spark, sf_dir))
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    model = queries.toxicity_model(spark, sf_dir)
+    return keeping_columns(docs, lambda d: toxicity.score_documents(d, model).where("toxicity < 0.5"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut multi-line passages that an earlier document has."""
-    return like_documents(lines.remove_repeated_lines(docs), docs)
+    return cut_texts(docs, lines.remove_repeated_lines)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, and those without an id."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_other"))
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+    groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle=4, distance=4)
+    others = groups.where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut 50-byte strings that an earlier document has."""
-    return like_documents(repeats.remove_repeated_strings(docs), docs)
+    return cut_texts(docs, repeats.remove_repeated_strings)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
