@@ -31,9 +31,9 @@ def tables(spark):
     texts = {i: lines_of(i, 8) for i in CLEAN} | {i: lines_of(i, 8, "you grumbler") for i in TOXIC}
     texts |= {NULL: None, EMPTY: "", COPY: texts[1], NEAR_COPY: lines_of(7000, 60), QUOTING: lines_of(8000, 9) + "\n" + texts[3]}
     texts[2] = texts[NEAR_COPY] + "\nend"
-    rows = [(i, t, "en", None if i % 7 else "src", len(t or ""), "own", 1) for i, t in texts.items()]
+    rows = [(i, t, "en", None if i % 7 else "src", len(t or ""), "own", 1, i, "own") for i, t in texts.items()]
     spark.createDataFrame(
-        rows, "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG, toxicity STRING, n_removed INT"
+        rows, "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG, toxicity STRING, n_removed INT, _id LONG, tokens STRING"
     ).repartition(4).write.parquet(os.path.join(folder, "documents.parquet"))
     labels = [(i, 1, int(i in TOXIC)) for i in [*CLEAN, *TOXIC]] + [(NULL, None, None), (EMPTY, 1, 0)]
     spark.createDataFrame(labels, "doc_id LONG, quality INT, toxic INT").write.parquet(os.path.join(folder, "labels.parquet"))
@@ -49,6 +49,7 @@ def test_each_decision_takes_effect_and_clean_documents_stay(spark, tables):
         docs = corpus_pipeline.written(stage(spark, docs, tables), "stage")
         assert docs.columns == columns
         kept[name] = {r.doc_id: r.text for r in docs.collect()}
+        assert docs.where("NOT (toxicity = 'own' AND n_removed = 1 AND _id = doc_id AND tokens = 'own')").isEmpty()
     assert set(kept["toxicity"]) == set(before) - set(TOXIC)
     assert set(kept["line dedup"]) == set(kept["toxicity"])
     assert texts_lost(before, kept["line dedup"]) == {COPY, NEAR_COPY, QUOTING}
