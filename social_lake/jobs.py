@@ -179,7 +179,7 @@ def _silver(spark: SparkSession, tables_dir: str, *entities: str) -> list[DataFr
     files = _files(spark, tables_dir)
     if len(entities) == 1:
         return [silver.silver_from_files(files, *entities)]
-    parts = refresh.write_parts(files, run_folder(spark, "report-parts"))
+    parts = refresh.write_parts(files, run_folder(spark, "report-parts"), entities)
     return [silver.latest_typed(refresh.part_rows(parts, e), e) for e in entities]
 
 

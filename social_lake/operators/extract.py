@@ -161,14 +161,14 @@ def parse_failure_reason(body: Column) -> Column:
     )
 
 
-def _outcomes() -> Column:
+def _outcomes(entities: tuple[str, ...] = ENTITIES) -> Column:
     """Per entity: its platform by the file's name, and where its extractor breaks on the document.
 
     Every parsed file is offered to the post extractor, which reads reactions
     from any record. The other extractors only look at files named for them.
     """
     found = []
-    for entity in ENTITIES:
+    for entity in entities:
         platform = platform_of(entity, F.col("source_file"))
         offered = F.col("parsed") if entity == "posts" else F.col("parsed") & platform.isNotNull()
         found.append(F.struct(
@@ -203,13 +203,13 @@ PARTS = (
 FILES = "files"
 
 
-def file_parts(docs: DataFrame) -> DataFrame:
-    """Everything that the silver tables and the ledger need of each file, in one pass.
+def file_parts(docs: DataFrame, entities: tuple[str, ...] = ENTITIES) -> DataFrame:
+    """Everything that the silver tables of ``entities`` and their ledger need of each file, in one pass.
 
     One row per file with its failures (``part`` FILES), and one per record
     for every entity that the file's name selects.
     """
-    outcomes = docs.withColumn("outcomes", _outcomes()).withColumn("failures", _failures(F.col("outcomes")))
+    outcomes = docs.withColumn("outcomes", _outcomes(entities)).withColumn("failures", _failures(F.col("outcomes")))
     file = F.struct(F.lit(FILES).alias("entity"), F.lit(None).cast("string").alias("platform"),
                     F.lit(None).cast("struct<pos: bigint, sub: bigint, reason: string>").alias("fail"))
     chosen = F.filter("outcomes", lambda o: F.col("parsed") & o["platform"].isNotNull())

@@ -25,9 +25,9 @@ def counted(spark: SparkSession, counts: list[tuple[str, int]], name: str = "row
     return spark.createDataFrame(counts, f"entity STRING, {name} BIGINT")
 
 
-def write_parts(files: DataFrame, folder: str) -> DataFrame:
+def write_parts(files: DataFrame, folder: str, entities: tuple[str, ...] = ENTITIES) -> DataFrame:
     """Parse every landed file once and write its records, split by entity; returns the written table."""
-    file_parts(parse_documents(files)).write.mode("overwrite").partitionBy("part").parquet(folder)
+    file_parts(parse_documents(files), entities).write.mode("overwrite").partitionBy("part").parquet(folder)
     return files.sparkSession.read.schema(struct_type(PARTS)).parquet(folder)
 
 

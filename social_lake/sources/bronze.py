@@ -24,8 +24,14 @@ _END_MARK = "~end-of-document~"
 
 
 def read_bronze_table(spark: SparkSession, path: str) -> DataFrame:
-    """Landed files stored as a table of (file_name, body); returns (source_file, body)."""
-    return spark.read.parquet(path).select(F.col("file_name").alias("source_file"), F.col("body"))
+    """Landed files stored as a table of (file_name, body); returns (source_file, body).
+
+    Parsing costs far more than moving the texts, so a table stored in fewer
+    pieces than there are cores is dealt out over all of them.
+    """
+    files = spark.read.parquet(path).select(F.col("file_name").alias("source_file"), F.col("body"))
+    cores = spark.sparkContext.defaultParallelism
+    return files.repartition(cores, "source_file") if files.rdd.getNumPartitions() < cores else files
 
 
 def read_landing_folder(spark: SparkSession, folder: str, task_bytes: int = 64 << 20) -> DataFrame:
