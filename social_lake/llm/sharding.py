@@ -71,8 +71,8 @@ def balanced_shards(df: DataFrame, shards: int, size: Column, key: list[Column],
     Shards hold near-equal sums of ``size``: every boundary lies within
     ``tolerance`` of a shard's mean size from its ideal place, or one row away
     where single rows are larger than that. Rows with an equal ``key`` stay in
-    one shard unless their group is too large for that; such a group is split
-    by ``row_id``. Null keys count as one key. An empty table gives an empty
+    one shard unless that would move a boundary further than ``tolerance``
+    allows; such a group is split by ``row_id``. Null keys count as one key. An empty table gives an empty
     result; columns of ``df`` named shard or slot are replaced.
     """
     kept = df.drop("shard", "slot").withColumns({"_size": size, "_key": hashed(*key), "_row": hashed(*row_id)})
