@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from social_lake.operators.dedup import conform, keep_latest
-from social_lake.operators.extract import entity_rows, error_ledger, item_column, untyped_rows
+from social_lake.operators.extract import error_ledger, item_column, untyped_rows
 from social_lake.operators.normalize import typed_column, typed_values
 from social_lake.schemas import ERRORS, ID_COLUMN, SILVER
 from social_lake.sources.bronze import parse_documents
