@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from social_lake.session import run_folder
+from social_lake.session import remove_folder, run_folder
+
+#: Folders that :func:`written` has made in this process, by their unique last name.
+_made: dict[str, str] = {}
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -15,13 +18,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _made[path.rpartition("/")[2]] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def drop_written(df: DataFrame) -> None:
-    """Delete a table made by :func:`written` once nothing reads it any more."""
-    jvm = df.sparkSession.sparkContext._jvm
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    for folder in {name.rpartition("/")[0] for name in df.inputFiles()}:
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(conf).delete(path, True)
+    """Delete a table once nothing reads it any more, if :func:`written` has made it in this process."""
+    for name in {file.split("/")[-2] for file in df.inputFiles()}:
+        if name in _made:
+            remove_folder(df.sparkSession, _made.pop(name))
