@@ -35,6 +35,7 @@ from social_lake.sources import bronze
 from social_lake.sources.sinks import write_landed_files
 from social_lake.sources.tables import read_table
 from social_lake.streaming import queue as Q
+from social_lake.streaming import requests
 
 # Name written in the ``source`` field of planned jobs.
 JOB_SOURCE = "collector"
@@ -424,6 +425,13 @@ def envelope_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.read_envelope_store(spark, f"{out}/store")
 
 
+def queue_to_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider requests for all queued job messages, each message requested once."""
+    out = run_folder(spark, "queue-requests")
+    requests.request_consumer(_queue(spark, tables_dir), f"{out}/requests", f"{out}/unusable", f"{out}/checkpoint").awaitTermination()
+    return requests.read_requests(spark, f"{out}/requests")
+
+
 def queue_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "hourly-load")
     Q.hourly_load_consumer(_queue(spark, tables_dir), f"{out}/partials", f"{out}/checkpoint").awaitTermination()

@@ -101,7 +101,7 @@ def latest_per_key(rows: DataFrame, order: list[str]) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
 
 
@@ -113,11 +113,11 @@ def queue_consumer(messages: DataFrame, store_dir: str, dead_letter_dir: str, ch
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = message_outcomes(batch, max_retries).persist()
         good = out.where("ok").select("key", "payload", F.col("seq").alias("last_seq"))
-        _write_batch(latest_per_key(good, ["last_seq"]), store_dir, batch_id)
+        write_batch(latest_per_key(good, ["last_seq"]), store_dir, batch_id)
         failed = out.where(~F.col("ok")).select(
             "seq", "message_id", "outcome", F.col("body").alias("original_message"), "reason", "attempts"
         )
-        _write_batch(failed, dead_letter_dir, batch_id)
+        write_batch(failed, dead_letter_dir, batch_id)
         out.unpersist()
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
@@ -163,8 +163,8 @@ def envelope_consumer(envelopes: DataFrame, store_dir: str, dead_letter_dir: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = envelope_candidates(batch)
-        _write_batch(latest_per_key(good, ["last_seq", "record_pos"]), store_dir, batch_id)
-        _write_batch(bad, dead_letter_dir, batch_id)
+        write_batch(latest_per_key(good, ["last_seq", "record_pos"]), store_dir, batch_id)
+        write_batch(bad, dead_letter_dir, batch_id)
 
     writer = envelopes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -193,7 +193,7 @@ def hourly_load_consumer(messages: DataFrame, out_dir: str, checkpoint_dir: str,
         ).groupBy("window_start", "message_id").agg(
             F.count("*").alias("deliveries"), F.sum("redelivered").alias("redeliveries"), F.sum("bad").alias("bad_bodies")
         )
-        _write_batch(part, out_dir, batch_id)
+        write_batch(part, out_dir, batch_id)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

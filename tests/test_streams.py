@@ -10,6 +10,7 @@ import tempfile
 
 from conftest import ts
 from social_lake.streaming import queue as Q
+from social_lake.streaming import requests
 
 
 def _write_parquet_file(spark, df, folder, name):
@@ -117,3 +118,26 @@ def test_redeliveries_are_counted_per_dataset(spark):
         (5, "m4", "broken", 3, at), (6, "m4", "broken", 4, at)], Q.MESSAGE_SCHEMA)
     got = {r.dataset: (r.messages, r.deliveries, r.max_receive, r.dead) for r in Q.redelivery_by_dataset(messages).collect()}
     assert got == {"a": (2, 3, 2, 0), "b": (1, 1, 1, 0), None: (1, 2, 4, 1)}
+
+
+def test_each_message_is_requested_once_across_restarts(spark, scratch):
+    def job(urls, **more):
+        return json.dumps({"id": "same", "data": {"dataset": "p", "dataset_id": "gd_1", "urls": urls}, **more})
+
+    urls = [f"https://a.example/{i % 30}" for i in range(45)]
+    first = [(3, "m1", job(["later"]), 2), (1, "m1", "broken", 1), (2, "m1", job([*urls, " ", None, 7]), 1),
+             (4, "m2", job(["u"], id=None), 1), (5, "m3", job([]), 1), (6, "m4", json.dumps({"data": {"dataset_id": 5, "urls": ["u"]}}), 1),
+             (7, "m5", "[1]", 1), (8, "m6", json.dumps({"data": "text"}), 1), (9, None, job(["n"]), 1)]
+    again = [(10, "m1", job(["again"]), 3), (11, "m3", job(["now"]), 2), (12, None, job(["n"]), 2)]
+    for name, rows in (("a", first), ("b", again), ("c", [])):
+        if rows:
+            _write_messages(spark, f"{scratch}/in", name, rows)
+        stream = Q.read_stream(spark, f"{scratch}/in", Q.MESSAGE_SCHEMA)
+        requests.request_consumer(stream, f"{scratch}/out", f"{scratch}/unusable", f"{scratch}/ck").awaitTermination()
+    got = {(r.message_id, r.batch_no): r for r in requests.read_requests(spark, f"{scratch}/out").collect()}
+    assert set(got) == {("m1", 0), ("m1", 1), ("m1", 2), ("m2", 0), ("m3", 0), (None, 0)}
+    assert [u for i in range(3) for u in got["m1", i].urls] == urls and len(got["m1", 0].urls) == 20
+    assert json.loads(got["m1", 2].request_body) == {"input": [{"url": u} for u in urls[40:]]}
+    assert got["m2", 0].job_id == "job" and got["m1", 0].job_id == "same" and got["m3", 0].urls == ["now"]
+    assert {r.seq: r.reason for r in requests.read_unusable(spark, f"{scratch}/unusable").collect()} == {
+        1: "body is not valid JSON", 5: "no URLs", 6: "no dataset id", 7: "no dataset id", 8: "no dataset id"}
