@@ -27,6 +27,7 @@ from social_lake.plans.collection import collect
 from social_lake.plans.history import profile_history as _profile_history
 from social_lake.plans.lake import SilverLake, silver_stream, split_by_name_date
 from social_lake.plans.quality import coercion_losses as _coercion_losses
+from social_lake.plans.quality import field_drift
 from social_lake.plans.segments import profile_segments as _profile_segments
 from social_lake.plans.similarity import near_duplicate_comments as _near_duplicates
 from social_lake.schemas import ID_COLUMN
@@ -210,6 +211,11 @@ def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _profile_history(entity_rows(bronze.parse_documents(_files(spark, tables_dir)), "profiles"))
 
 
+def provider_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the provider's records carry, of which types and since when."""
+    return field_drift(_files(spark, tables_dir))
+
+
 def coercion_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many collected values of each typed silver column are null once they are typed."""
     parts = refresh.write_parts(_files(spark, tables_dir), run_folder(spark, "coercion-parts"))

@@ -623,6 +623,28 @@ MAPPINGS = {"posts": POSTS, "comments": COMMENTS, "videos": VIDEOS, "profiles":
 BREAKS = {"posts": post_breaks, "comments": comment_breaks, "videos": video_breaks, "profiles": profile_breaks}
 
 
+class _Noted(Fields):
+    """Fields that notes the top-level keys it is asked for."""
+
+    def __init__(self, source: Column):
+        super().__init__(source)
+        self.keys: set[str] = set()
+
+    def __call__(self, *path: str) -> Column:
+        self.keys.add(path[0])
+        return super().__call__(*path)
+
+
+def mapped_keys(entity: str, platform: str) -> list[str]:
+    """Top-level record keys that the mapping of a shape reads, fallbacks and reply lists included."""
+    record = _Noted(F.col("record"))
+    MAPPINGS[entity][platform](record)
+    if entity == "comments" and platform in REPLIES:
+        REPLIES[platform](Fields(F.col("item")), record)
+        record.keys.add("replies")
+    return sorted(record.keys)
+
+
 def _merge(cases: list[tuple[Column, Column]]) -> Column | None:
     expr = None
     for cond, value in cases:

@@ -72,8 +72,8 @@ def request_consumer(messages: DataFrame, requests_dir: str, unusable_dir: str,
 
 
 def read_requests(spark: SparkSession, requests_dir: str) -> DataFrame:
-    return read_batches(spark, requests_dir, REQUESTS)
+    return read_batches(spark, requests_dir, REQUESTS).drop("batch_id")
 
 
 def read_unusable(spark: SparkSession, unusable_dir: str) -> DataFrame:
-    return read_batches(spark, unusable_dir, UNUSABLE)
+    return read_batches(spark, unusable_dir, UNUSABLE).drop("batch_id")

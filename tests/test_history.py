@@ -12,7 +12,7 @@ from conftest import files_df, ts
 from social_lake.operators.dispatch import ENTITIES
 from social_lake.operators.extract import entity_rows, untyped_rows
 from social_lake.plans.history import profile_history
-from social_lake.plans.quality import coercion_losses
+from social_lake.plans.quality import coercion_losses, field_drift
 from social_lake.plans.silver import latest_rows, silver_table
 from social_lake.schemas import SILVER
 from social_lake.sources.bronze import parse_documents
@@ -77,3 +77,21 @@ def test_filled_minus_lost_is_what_the_silver_table_holds(losses):
                 if typ != "string" and row[name] is not None:
                     kept[entity, row.platform, name] = kept.get((entity, row.platform, name), 0) + 1
         assert kept == {k: filled - lost for k, (filled, lost, _) in got.items() if k[0] == entity and filled > lost}
+
+
+def test_fields_are_counted_by_shape_and_type(spark):
+    records = [{"post_id": "1", "num_likes_type": [], "extra": None, "Extra": 1.5, "music": {"title": "x"}}, {"post_id": 2, "extra": None}, "text"]
+    files = [("tiktok_post_20260102_000000.json", json.dumps(records)), ("TT_post_tiktok_video_1.json", '{"post_id": true}'),
+             ("ig_post_ig_reel_20260101_000000.json", '[{"post_id": "a"}]'), ("tiktok_comment_20260103_000000.json", '[{"replies": [], "reply": 1}]'),
+             ("fb_post_20260101_000000.json", "[{"), ("other_20260101_000000.json", '[{"post_id": 1}]')]
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in field_drift(files_df(spark, files)).collect()}
+    day = ts("2026-01-02")
+    assert got == {
+        ("videos", "tiktok", "post_id", "string"): (1, True, day, day), ("videos", "tiktok", "post_id", "number"): (1, True, day, day),
+        ("videos", "tiktok", "post_id", "boolean"): (1, True, None, None), ("videos", "tiktok", "num_likes_type", "array"): (1, False, day, day),
+        ("videos", "tiktok", "extra", "null"): (2, False, day, day), ("videos", "tiktok", "Extra", "number"): (1, False, day, day),
+        ("videos", "tiktok", "music", "object"): (1, True, day, day),
+        ("posts", "instagram", "post_id", "string"): (1, True, ts("2026-01-01"), ts("2026-01-01")),
+        ("videos", "instagram", "post_id", "string"): (1, True, ts("2026-01-01"), ts("2026-01-01")),
+        ("comments", "tiktok", "replies", "array"): (1, True, ts("2026-01-03"), ts("2026-01-03")),
+        ("comments", "tiktok", "reply", "number"): (1, False, ts("2026-01-03"), ts("2026-01-03"))}

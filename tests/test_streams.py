@@ -134,7 +134,9 @@ def test_each_message_is_requested_once_across_restarts(spark, scratch):
             _write_messages(spark, f"{scratch}/in", name, rows)
         stream = Q.read_stream(spark, f"{scratch}/in", Q.MESSAGE_SCHEMA)
         requests.request_consumer(stream, f"{scratch}/out", f"{scratch}/unusable", f"{scratch}/ck").awaitTermination()
-    got = {(r.message_id, r.batch_no): r for r in requests.read_requests(spark, f"{scratch}/out").collect()}
+    written = requests.read_requests(spark, f"{scratch}/out")
+    assert written.columns == ["message_id", "batch_no", "job_id", "dataset", "dataset_id", "urls", "request_body"]
+    got = {(r.message_id, r.batch_no): r for r in written.collect()}
     assert set(got) == {("m1", 0), ("m1", 1), ("m1", 2), ("m2", 0), ("m3", 0), (None, 0)}
     assert [u for i in range(3) for u in got["m1", i].urls] == urls and len(got["m1", 0].urls) == 20
     assert json.loads(got["m1", 2].request_body) == {"input": [{"url": u} for u in urls[40:]]}
