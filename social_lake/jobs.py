@@ -26,6 +26,7 @@ from social_lake.plans import forecast, refresh, silver, spam
 from social_lake.plans.collection import collect
 from social_lake.plans.history import profile_history as _profile_history
 from social_lake.plans.lake import SilverLake, silver_stream, split_by_name_date
+from social_lake.plans.privacy import purge_private_accounts as _purge
 from social_lake.plans.quality import coercion_losses as _coercion_losses
 from social_lake.plans.quality import field_drift
 from social_lake.plans.segments import profile_segments as _profile_segments
@@ -33,7 +34,7 @@ from social_lake.plans.similarity import near_duplicate_comments as _near_duplic
 from social_lake.schemas import ID_COLUMN
 from social_lake.session import configure, run_folder, table_path
 from social_lake.sources import bronze
-from social_lake.sources.sinks import write_landed_files
+from social_lake.sources.sinks import read_landed_files, write_landed_files, write_table
 from social_lake.sources.tables import read_table
 from social_lake.streaming import queue as Q
 from social_lake.streaming import requests
@@ -343,6 +344,22 @@ def refresh_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refreshed_files(spark, out)
 
 
+def purge_private_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each landed file lost when accounts that went private were removed.
+
+    Writes the purged files under their names, the silver tables made from
+    them, and the files that can't be parsed, for review.
+    """
+    out = run_folder(spark, "purge")
+    purged, unparsed = _purge(_files(spark, tables_dir), f"{out}/records")
+    write_table(purged, f"{out}/purged")
+    purged = spark.read.schema(purged.schema).parquet(f"{out}/purged")
+    write_landed_files(purged.select(F.col("source_file").alias("file_name"), F.lit(0).alias("n"), F.col("body").alias("line")), f"{out}/files")
+    write_table(unparsed, f"{out}/review")
+    refresh.full_refresh(read_landed_files(spark, f"{out}/files"), f"{out}/silver", _run_ts())
+    return purged.drop("body")
+
+
 def silver_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.csv_export(_files(spark, tables_dir), run_folder(spark, "csv"), _run_ts())
 
