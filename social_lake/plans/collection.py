@@ -52,9 +52,7 @@ def collect(routed: DataFrame, catalog: DataFrame, responses: DataFrame, out_dir
                 f"{out_dir}/error_records")
     valid = values.where(~is_error).select("file_name", *batch, "record_pos", "response_id", F.col("total").alias("records"), record)
     write_landed_files(R.array_lines(valid), f"{out_dir}/files")
-    nothing = pairs.where("file_name IS NOT NULL").isEmpty()
-    files = spark.createDataFrame([], "source_file STRING, body STRING") if nothing else read_landed_files(spark, f"{out_dir}/files")
-    full_refresh(files, f"{out_dir}/silver", run_ts)
+    full_refresh(read_landed_files(spark, f"{out_dir}/files"), f"{out_dir}/silver", run_ts)
 
     rows = refreshed_files(spark, f"{out_dir}/silver").select(
         F.col("source_file").alias("file_name"), reduce(lambda a, b: a + b, map(F.col, ENTITIES)).alias("silver_rows"))

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from social_lake.schemas import struct_type
+from social_lake.sources.bronze import read_bodies
 
 # Timestamps in CSV: ISO 8601 in UTC with microseconds.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -59,25 +67,49 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def stored_name(name: Column) -> Column:
+    """A landed file's name on storage: its own, with what can't stand in a file name written as ``%`` and a code."""
+    return (
+        F.when(name.isNull(), "%null")
+        .when(name.rlike(r"^\.*\z"), F.concat(F.lit("%dots"), F.length(name)))
+        .otherwise(F.replace(F.replace(name, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F")))
+    )
+
+
 def write_landed_files(lines: DataFrame, folder: str) -> None:
-    """Write JSON-array lines as landed files, one folder per file name, lines in order.
+    """Write JSON-array lines as landed files under their names, lines in order.
 
-    ``lines`` holds ``file_name``, ``n`` (line number) and ``line``. All lines of
-    one file go to one task and are written sorted, so each file folder holds
-    one part with the whole array.
+    ``lines`` holds ``file_name``, ``n`` (line number) and ``line``. One task
+    writes all lines of a file. Files get their names once they are whole, and
+    a table beside the folder, ``<folder>-index``, lists them, so no later step
+    has to list the folder. ``folder`` is an absolute path or URI on storage
+    that the workers reach through Arrow.
     """
-    (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", "n")
-        .select("file_name", "line")
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .text(folder)
-    )
+    unfinished = f"{folder}-unfinished"
+    for made in (folder, unfinished):
+        store, path = FileSystem.from_uri(made)
+        store.create_dir(path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = FileSystem.from_uri(folder)
+        _, started = FileSystem.from_uri(unfinished)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for (name, stored), own in groupby(rows, itemgetter(0, 1)):
+            at = f"{started}/{uuid.uuid4().hex}"
+            with store.open_output_stream(at) as file:
+                size = sum(file.write((line or b"") + b"\n") for *_, line in own)
+            store.move(at, f"{path}/{stored}")
+            yield pa.RecordBatch.from_arrays([pa.array([name], pa.string()), pa.array([stored]), pa.array([size])],
+                                             names=["source_file", "stored", "size"])
+
+    spark = lines.sparkSession
+    # A fixed number of tasks: many small files are much work but few bytes, which would all be put into one task.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = lines.repartition(tasks, "file_name").sortWithinPartitions("file_name", "n")
+    write_table(ordered.select("file_name", stored_name(F.col("file_name")).alias("stored"), F.col("line").cast("binary").alias("line")).mapInArrow(
+        write, "source_file string, stored string, size long"), f"{folder}-index")
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(source_file, body) of files written by :func:`write_landed_files`; each file folder
-    holds a single part, read whole."""
-    parts = spark.read.text(folder, wholetext=True)
-    return parts.select(F.col("file_name").alias("source_file"), F.col("value").alias("body"))
+    """(source_file, body) of files written by :func:`write_landed_files`, each read whole."""
+    return read_bodies(spark.read.parquet(f"{folder}-index"), folder)

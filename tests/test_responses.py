@@ -93,6 +93,19 @@ def test_valid_records_land_as_one_bronze_file_per_pair(spark, scratch):
     assert errors.count() == 1
 
 
+def test_landed_files_keep_names_and_texts_and_are_read_by_few_tasks(spark, scratch):
+    # Names and texts are made up: hidden, escaped and missing names, a broken text and one of several lines.
+    texts = {"_a.json": ["[1", ",2]"], "b/../%2F.JSON": ["x"], "..": ["y"], None: [None], "é .json": ["[]"]}
+    texts |= {f"many_{i}.json": [str(i)] for i in range(300)}
+    rows = [(name, n, line) for name, lines in texts.items() for n, line in reversed(list(enumerate(lines)))]
+    write_landed_files(spark.createDataFrame(rows, "file_name STRING, n INT, line STRING"), f"{scratch}/files")
+    got = read_landed_files(spark, f"{scratch}/files")
+    assert {r.source_file: r.body for r in got.collect()} == {k: "".join(f"{x or ''}\n" for x in v) for k, v in texts.items()}
+    assert got.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    with open(f"{scratch}/files/_a.json") as file:
+        assert file.read() == "[1\n,2]\n"
+
+
 def test_batches_without_a_good_response_are_listed_for_another_try(spark):
     # Made-up batches: never tried, failed twice, mended later, failed after a good one, empty body, errors alone.
     batches = spark.createDataFrame(
