@@ -106,6 +106,17 @@ def test_landed_files_keep_names_and_texts_and_are_read_by_few_tasks(spark, scra
         assert file.read() == "[1\n,2]\n"
 
 
+def test_parsed_bodies_stand_in_for_responses(spark, scratch):
+    # Made-up responses: an array with an error, lines, a broken body, a failed fetch and no body.
+    bodies = ['[{"id": 1}, {"error": "e"}, null]', '{"id": 2}\n{"id": 3}', '[{"id": ', None, ""]
+    responses = _responses(spark, [(i, i // 2, "a", i, b, "timeout" if i == 3 else None) for i, b in enumerate(bodies)])
+    R.parse_bodies(responses).write.parquet(f"{scratch}/parsed")
+    parsed = spark.read.parquet(f"{scratch}/parsed")
+    assert "body" not in parsed.columns
+    for work in (R.collection_summary, lambda df: R.parsed_records_text(R.parse_responses(df))):
+        assert sorted(map(str, work(parsed).collect())) == sorted(map(str, work(responses).collect()))
+
+
 def test_batches_without_a_good_response_are_listed_for_another_try(spark):
     # Made-up batches: never tried, failed twice, mended later, failed after a good one, empty body, errors alone.
     batches = spark.createDataFrame(
