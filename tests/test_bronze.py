@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import files_df
 from social_lake.operators.dispatch import bronze_dispatch
 from social_lake.plans.silver import bronze_error_ledger
-from social_lake.sources.bronze import bronze_records, bronze_scan
+from social_lake.sources.bronze import bronze_records, bronze_scan, read_bronze_table
 
 
 def _by_name(df, key="source_file"):
@@ -89,3 +89,17 @@ def test_ledger_scans_and_parses_each_file_once(spark, scratch):
 def test_scan_reads_each_file_once(spark):
     files = files_df(spark, [(f"ig_post_{i}.json", '{"post_id": "%d"}' % i) for i in range(5)])
     assert bronze_scan(files).where(F.col("parsed")).count() == 5
+
+
+def test_files_stored_in_one_row_group_are_dealt_out(spark, scratch):
+    files = [(f"{i}_ig_post.json", f'{{"post_id": "{i}"}}') for i in range(400)]
+    path = f"{scratch}/files"
+    files_df(spark, files).withColumnRenamed("source_file", "file_name").coalesce(1).write.parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")  # cuts the table into many pieces, of which one holds all rows
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        read = read_bronze_table(spark, path).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.source_file, r.body) for r in read) == sorted(files)
+    assert len({r.task for r in read}) >= spark.sparkContext.defaultParallelism
